@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hestia.operators import listings as L
 from hestia.operators import market as M
+from hestia.operators import accounts as A
+from hestia.operators import dashboards as D
+from hestia.operators import history as H
+from hestia.operators import leads as R
 from hestia.operators import network as N
+from hestia.operators import search as Q
 from hestia.sources.tables import read_tables
 
 
@@ -130,3 +135,195 @@ def main_sites(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
 def network_overview(spark: SparkSession, base: str) -> DataFrame:
     """Network totals and main site names in one row."""
     return N.network_overview(*read_tables(spark, base, "agencies", "network_sites"))
+
+
+# ---- searches ------------------------------------------------------------
+
+def normalize_searches(spark: SparkSession, base: str) -> DataFrame:
+    """Typed criteria of every received catalogue search."""
+    return Q.normalize_searches(*read_tables(spark, base, "api_payloads"))
+
+
+def answer_search_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The ranked page of every accepted catalogue search."""
+    searches = Q.normalize_searches(*read_tables(spark, base, "api_payloads"))
+    return Q.answer_searches(searches, enriched_listings(spark, base))
+
+
+# ---- leads ----------------------------------------------------------------
+
+def enriched_requests(spark: SparkSession, base: str) -> DataFrame:
+    return R.enrich_requests(*read_tables(spark, base, "contact_requests", "listings",
+                                          "agencies"))
+
+
+def lead_page(spark: SparkSession, base: str, email: str | None = None,
+              limit: int = R.PAGE_DEFAULT) -> DataFrame:
+    return R.latest_requests(enriched_requests(spark, base), email, limit)
+
+
+def enrich_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every lead with its listing and agency labels."""
+    return enriched_requests(spark, base)
+
+
+def requests_by_email(spark: SparkSession, base: str,
+                      email: str = "leads.portail@partenaire.example.test") -> DataFrame:
+    """Stored leads of one email address, whatever its case."""
+    return R.requests_by_email(*read_tables(spark, base, "contact_requests"), email)
+
+
+def latest_requests(spark: SparkSession, base: str, email: str | None = None,
+                    limit: int = R.PAGE_DEFAULT) -> DataFrame:
+    """The lead page."""
+    return lead_page(spark, base, email, limit)
+
+
+def request_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Leads per status on the lead page."""
+    return R.request_status_counts(lead_page(spark, base))
+
+
+def request_status_counts_all(spark: SparkSession, base: str) -> DataFrame:
+    """Leads per status over the whole lead table."""
+    return R.request_status_counts(*read_tables(spark, base, "contact_requests"))
+
+
+def top_agencies(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """Agencies with the most leads on the lead page."""
+    return R.top_agencies(lead_page(spark, base), k)
+
+
+def top_agencies_all(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """Agencies with the most leads over the whole lead table."""
+    return R.top_agencies(enriched_requests(spark, base), k)
+
+
+def hot_leads(spark: SparkSession, base: str) -> DataFrame:
+    """The agent's lead queue."""
+    return R.hot_leads(lead_page(spark, base))
+
+
+def arbitration_queue(spark: SparkSession, base: str) -> DataFrame:
+    """The manager's arbitration queue."""
+    return R.arbitration_queue(lead_page(spark, base))
+
+
+def latest_requests_per_client(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
+    """The twelve newest leads of every email."""
+    return R.latest_requests_per_client(enriched_requests(spark, base), k)
+
+
+def lead_queries(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed lead-list requests with their rejection reason."""
+    return R.parse_lead_queries(*read_tables(spark, base, "api_payloads"))
+
+
+def answer_lead_queries(spark: SparkSession, base: str) -> DataFrame:
+    """The lead page of every accepted lead-list request."""
+    return R.answer_lead_queries(lead_queries(spark, base), enriched_requests(spark, base))
+
+
+# ---- accounts -------------------------------------------------------------
+
+def users_with_role(spark: SparkSession, base: str) -> DataFrame:
+    """Every account with its lowest role and login role."""
+    return A.users_with_role(*read_tables(spark, base, "accounts", "account_roles"))
+
+
+def import_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """Registration requests accepted as accounts or rejected with a reason."""
+    out = A.import_registrations(*read_tables(spark, base, "api_payloads", "accounts"))
+    return out.select("seq", "user_id", "email", "role_id", "reject_reason")
+
+
+def upsert_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """The next accounts table after upserting registrations by email."""
+    return A.upsert_accounts(*read_tables(spark, base, "api_payloads", "accounts"))
+
+
+def resolve_role_names(spark: SparkSession, base: str) -> DataFrame:
+    """Role ids of the role names in registration requests."""
+    return A.resolve_role_names(*read_tables(spark, base, "api_payloads"))
+
+
+def assign_roles(spark: SparkSession, base: str) -> DataFrame:
+    """New role grants named by registration requests."""
+    return A.assign_roles(*read_tables(spark, base, "api_payloads", "accounts", "account_roles"))
+
+
+# ---- history --------------------------------------------------------------
+
+def recently_viewed(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
+    """Per visitor the last six distinct listings viewed."""
+    return H.recently_viewed(*read_tables(spark, base, "listing_views", "listings", "agencies"),
+                             k=k)
+
+
+def history_or_recommended(spark: SparkSession, base: str) -> DataFrame:
+    """Viewed listings of every account, or recommended ones."""
+    (accounts,) = read_tables(spark, base, "accounts")
+    return H.history_or_recommended(accounts, recently_viewed(spark, base),
+                                    L.recommended_listings(catalogue_page(spark, base)))
+
+
+# ---- dashboards -----------------------------------------------------------
+
+def _client_parts(spark: SparkSession, base: str):
+    listings, metrics = read_tables(spark, base, "listings", "listing_metrics")
+    uwr = users_with_role(spark, base)
+    per_client = latest_requests_per_client(spark, base)
+    history = recently_viewed(spark, base)
+    kpis = D.client_kpis(uwr, per_client, history, M.city_hotspots(listings, metrics),
+                         M.portfolio_summary(listings))
+    return uwr, per_client, history, kpis
+
+
+def client_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures of every client's space."""
+    return _client_parts(spark, base)[3]
+
+
+def client_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Every client's space in one row."""
+    uwr, per_client, _, kpis = _client_parts(spark, base)
+    return D.client_dashboard(kpis, uwr, per_client, history_or_recommended(spark, base))
+
+
+def agent_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures of the agent space."""
+    listings, metrics = read_tables(spark, base, "listings", "listing_metrics")
+    return D.agent_kpis(lead_page(spark, base), M.portfolio_summary(listings),
+                        M.city_hotspots(listings, metrics), M.demand_summary(metrics))
+
+
+def manager_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures of the manager space."""
+    (metrics,) = read_tables(spark, base, "listing_metrics")
+    return D.manager_kpis(lead_page(spark, base), catalogue_page(spark, base),
+                          network_totals(spark, base), M.demand_summary(metrics))
+
+
+def agent_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """The agent space in one row."""
+    page = lead_page(spark, base)
+    return D.agent_dashboard(agent_kpis(spark, base), R.hot_leads(page),
+                             L.priority_listings(catalogue_page(spark, base)))
+
+
+def manager_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """The manager space in one row."""
+    page = lead_page(spark, base)
+    return D.manager_dashboard(manager_kpis(spark, base), R.arbitration_queue(page),
+                               R.request_status_counts(page), R.top_agencies(page))
+
+
+def home_highlights(spark: SparkSession, base: str) -> DataFrame:
+    """The home page highlights."""
+    return D.home_highlights(top_hotspot(spark, base), recommended_listings(spark, base))
+
+
+def market_data_page(spark: SparkSession, base: str) -> DataFrame:
+    """Prices by type with their index, and the recent sales."""
+    (listings,) = read_tables(spark, base, "listings")
+    return D.market_data_page(M.price_index(M.price_by_type(listings)), recent_sales(spark, base))
