@@ -104,6 +104,7 @@ def french_month(month: Column) -> Column:
 
 def french_date(d: Column) -> Column:
     """'08 avr. 2026' from a date or a timestamp already in the wanted zone."""
-    return F.concat_ws(" ", F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
+    text = F.concat_ws(" ", F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
                        french_month(F.month(d)), F.year(d).cast("string"))
+    return F.when(d.isNotNull(), text)
 

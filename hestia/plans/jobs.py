@@ -11,13 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hestia.operators import listings as L
+from hestia.operators import maintenance as T
 from hestia.operators import market as M
 from hestia.operators import accounts as A
 from hestia.operators import dashboards as D
+from hestia.operators import feeds as X
 from hestia.operators import history as H
+from hestia.operators import ingest as G
 from hestia.operators import leads as R
 from hestia.operators import network as N
 from hestia.operators import search as Q
+from hestia.sources import payloads as P
+from hestia.sources import tables as S
+from hestia.sources.storage import run_dir
 from hestia.sources.tables import read_tables
 
 
@@ -327,3 +333,111 @@ def market_data_page(spark: SparkSession, base: str) -> DataFrame:
     """Prices by type with their index, and the recent sales."""
     (listings,) = read_tables(spark, base, "listings")
     return D.market_data_page(M.price_index(M.price_by_type(listings)), recent_sales(spark, base))
+
+
+# ---- feeds ----------------------------------------------------------------
+
+def listing_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Export-ready listing cards."""
+    return X.listing_feed(enriched_listings(spark, base))
+
+
+def classify_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Type slug, category and image of every listing."""
+    return X.classify_listings(enriched_listings(spark, base))
+
+
+def catalogue_feed(spark: SparkSession, base: str, **criteria) -> DataFrame:
+    """The catalogue page as export cards."""
+    return X.catalogue_feed(catalogue_page(spark, base, **criteria))
+
+
+def request_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Export-ready leads."""
+    return X.request_feed(enriched_requests(spark, base))
+
+
+def sales_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Export-ready closed sales."""
+    return X.sales_feed(*read_tables(spark, base, "sales_history"))
+
+
+# ---- feed ingestion -------------------------------------------------------
+
+def parse_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Classification of every received JSON body."""
+    return P.parse_payloads(*read_tables(spark, base, "api_payloads"))
+
+
+def ingest_contact_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Lead-form requests accepted with new ids or rejected with a reason."""
+    return G.ingest_contact_requests(*read_tables(spark, base, "api_payloads", "listings",
+                                                  "contact_requests"))
+
+
+def apply_listing_patches(spark: SparkSession, base: str) -> DataFrame:
+    """Listings after applying the edit requests."""
+    return G.apply_listing_patches(*read_tables(spark, base, "api_payloads", "listings"))[0]
+
+
+def ingest_images(spark: SparkSession, base: str) -> DataFrame:
+    """Uploaded images checked and turned into data URLs."""
+    return G.ingest_images(*read_tables(spark, base, "image_uploads", "listings"))
+
+
+def replace_primary_media(spark: SparkSession, base: str) -> DataFrame:
+    """The next image table after the uploads replace primary images."""
+    media, uploads, listings = read_tables(spark, base, "listing_media", "image_uploads",
+                                           "listings")
+    return G.replace_primary_media(media, G.ingest_images(uploads, listings))
+
+
+# ---- maintenance ----------------------------------------------------------
+
+def load_domain_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Load all twelve tables under their declared schemas into a new folder."""
+    return S.load_domain_tables(spark, base, run_dir(spark, "load_domain_tables"))
+
+
+def load_sales_history(spark: SparkSession, base: str) -> DataFrame:
+    """Sales kept by an idempotent load into an empty table."""
+    return T.load_sales_history(*read_tables(spark, base, "sales_history"))[0]
+
+
+def load_agencies(spark: SparkSession, base: str) -> DataFrame:
+    """Agencies kept by an idempotent load into an empty table."""
+    return T.load_agencies(*read_tables(spark, base, "agencies"))[0]
+
+
+def load_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Listings kept by an idempotent load; fails on an unknown agency."""
+    return T.load_listings(*read_tables(spark, base, "listings", "agencies"))[0]
+
+
+def load_listing_media(spark: SparkSession, base: str) -> DataFrame:
+    """Images kept by an idempotent load under both unique rules."""
+    return T.load_listing_media(*read_tables(spark, base, "listing_media"))[0]
+
+
+def append_new_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Stored leads kept when re-sent copies are skipped."""
+    return T.append_new_requests(*read_tables(spark, base, "contact_requests"))[0]
+
+
+def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Every broken declared rule with its number of offending rows."""
+    names = T.CHECKED_TABLES
+    return T.check_constraints(dict(zip(names, read_tables(spark, base, *names))))
+
+
+def cascade_delete_agencies(spark: SparkSession, base: str, city: str = "Ajaccio") -> DataFrame:
+    """Deletion report for the agencies of one city."""
+    return T.cascade_delete_agencies(*read_tables(spark, base, "agencies", "network_sites",
+                                                  "listings", "sales_history"), city=city)[0]
+
+
+def cascade_delete_listings(spark: SparkSession, base: str, status: str = "Vendu") -> DataFrame:
+    """Deletion report for the listings of one status."""
+    return T.cascade_delete_listings(*read_tables(spark, base, "listings", "listing_media",
+                                                  "listing_metrics", "contact_requests"),
+                                     status=status)[0]

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
 
@@ -29,3 +30,38 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/hestia/{job}/{uuid.uuid4().hex}"
+
+
+def _log(root: str) -> str:
+    return f"{root}/_snapshots"
+
+
+def current_snapshot(spark: SparkSession, root: str, table: str) -> str | None:
+    """Path of the latest committed snapshot of a table under root, if any."""
+    try:
+        log = spark.read.parquet(_log(root))
+    except Exception:
+        return None
+    rows = (log.filter(log.table == table).orderBy(log.committed_at.desc(), log.path.desc())
+            .select("path").limit(1).collect())
+    return rows[0]["path"] if rows else None
+
+
+def commit_snapshot(spark: SparkSession, root: str, table: str, df) -> str:
+    """Write df as a new snapshot folder of the table, then record it.
+
+    Readers follow the snapshot log, so a job never overwrites the folder
+    it reads from, and a failed write leaves the previous snapshot current.
+    """
+    path = f"{root}/{table}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(table, path)], "table string, path string")
+    (entry.withColumn("committed_at", F.current_timestamp())
+          .write.mode("append").parquet(_log(root)))
+    return path
+
+
+def read_snapshot(spark: SparkSession, root: str, table: str):
+    """The latest snapshot of a table, or None."""
+    path = current_snapshot(spark, root, table)
+    return spark.read.parquet(path) if path else None
