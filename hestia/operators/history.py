@@ -67,3 +67,21 @@ def history_or_recommended(accounts: DataFrame, history: DataFrame, recommended:
     fallback = (users.join(owners, "owner", "left_anti").crossJoin(F.broadcast(rec))
                 .select("user_id", "rank", "property_id", F.lit("recommended").alias("source")))
     return seen.unionByName(fallback)
+
+
+# ---- reference SQL (DuckDB) stating the expected results ----------------
+
+RECENTLY_VIEWED_SQL = """
+WITH v AS (
+  SELECT CASE WHEN owner IS NULL OR owner = '' THEN 'guest' ELSE owner END AS owner,
+         property_id, max(viewed_at) AS last_at,
+         arg_max(seq, (epoch_us(viewed_at), seq)) AS last_seq
+  FROM listing_views GROUP BY 1, 2),
+r AS (
+  SELECT v.*, CAST(row_number() OVER (PARTITION BY owner ORDER BY last_at DESC, last_seq DESC)
+                   AS INTEGER) AS rank
+  FROM v JOIN listings l ON l.id = v.property_id
+  QUALIFY rank <= 6)
+SELECT r.owner, r.rank, r.property_id, l.title, l.city, l.price, l.type, a.name AS agency_name
+FROM r JOIN listings l ON l.id = r.property_id LEFT JOIN agencies a ON a.id = l.agency_id
+"""

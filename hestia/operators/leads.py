@@ -170,3 +170,91 @@ def answer_lead_queries(queries: DataFrame, enriched: DataFrame) -> DataFrame:
                 .filter(F.col("rank") <= F.col("limit")))
     cols = ["seq", F.col("rank").cast("int").alias("rank"), "id"]
     return open_requests.select(*cols).unionByName(by_email.select(*cols))
+
+
+# ---- reference SQL (DuckDB) stating the expected results ----------------
+
+_STAMP_RE = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+             r"(?:[ T]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+
+
+def _sql_stamp(c: str) -> str:
+    g = [f"regexp_extract({c}, '{_STAMP_RE}', {i})" for i in range(5)]
+    text = (f"{g[1]} || 'T' || coalesce(nullif({g[2]}, ''), '00:00') || ':' || "
+            f"coalesce(nullif({g[3]}, ''), '00') || "
+            f"coalesce(nullif(replace({g[4]}, 'Z', '+00:00'), ''), '+00:00')")
+    return (f"(CASE WHEN regexp_full_match({c}, '{_STAMP_RE}') "
+            f"THEN try_cast({text} AS TIMESTAMPTZ) END)")
+
+
+ENRICH_REQUESTS_SQL = """
+SELECT r.id, r.full_name, r.email, r.phone, r.preferred_contact, r.message, r.status,
+       r.created_at, r.property_id,
+       CASE WHEN l.id IS NULL THEN '' ELSE l.reference END AS property_reference,
+       CASE WHEN l.id IS NULL THEN 'Bien non precise' ELSE l.title END AS property_title,
+       CASE WHEN l.id IS NULL THEN 'Ville non precise' ELSE l.city END AS property_city,
+       coalesce(a.name, 'Agence du reseau') AS agency_name
+FROM contact_requests r
+LEFT JOIN listings l ON l.id = r.property_id
+LEFT JOIN agencies a ON a.id = l.agency_id
+"""
+
+REQUESTS_BY_EMAIL_SQL = """
+SELECT id, property_id, full_name, email, phone, preferred_contact, message, status, created_at
+FROM contact_requests WHERE lower(email) = 'leads.portail@partenaire.example.test'
+"""
+
+LATEST_REQUESTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_sql_stamp('created_at')} DESC NULLS LAST, id DESC)
+            AS INTEGER) AS rank, *
+FROM ({ENRICH_REQUESTS_SQL})
+QUALIFY rank <= 20
+"""
+
+REQUEST_STATUS_COUNTS_SQL = f"""
+SELECT coalesce(nullif(status, ''), 'Inconnu') AS status, count(*) AS request_count
+FROM ({LATEST_REQUESTS_SQL}) GROUP BY 1
+"""
+
+REQUEST_STATUS_COUNTS_ALL_SQL = """
+SELECT coalesce(nullif(status, ''), 'Inconnu') AS status, count(*) AS request_count
+FROM contact_requests GROUP BY 1
+"""
+
+TOP_AGENCIES_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, agency_name) AS INTEGER) AS rank,
+         agency_name, count(*) AS request_count
+  FROM ({LATEST_REQUESTS_SQL}) GROUP BY agency_name)
+WHERE rank <= 4
+"""
+
+TOP_AGENCIES_ALL_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, agency_name) AS INTEGER) AS rank,
+         agency_name, count(*) AS request_count
+  FROM ({ENRICH_REQUESTS_SQL}) GROUP BY agency_name)
+WHERE rank <= 4
+"""
+
+
+def _sql_queue(statuses: tuple[str, ...]) -> str:
+    names = ", ".join(f"'{s}'" for s in statuses)
+    return f"""
+WITH p AS ({LATEST_REQUESTS_SQL}),
+     n AS (SELECT count(*) FILTER (WHERE status IN ({names})) AS hits FROM p)
+SELECT rank, id FROM p, n WHERE status IN ({names}) OR hits = 0
+"""
+
+
+HOT_LEADS_SQL = _sql_queue(HOT_STATUSES)
+ARBITRATION_QUEUE_SQL = _sql_queue(ARBITRATION_STATUSES)
+
+LATEST_REQUESTS_PER_CLIENT_SQL = f"""
+SELECT lower(email) AS email_key,
+       CAST(row_number() OVER (PARTITION BY lower(email)
+                               ORDER BY {_sql_stamp('created_at')} DESC NULLS LAST, id DESC)
+            AS INTEGER) AS rank, id
+FROM contact_requests
+QUALIFY rank <= 12
+"""

@@ -143,3 +143,52 @@ def priority_listings(page: DataFrame, k: int = 4) -> DataFrame:
     avail = page.filter(F.col("status") == AVAILABLE).withColumnRenamed("rank", "page_rank")
     out = ranked(avail, [F.col("buyer_interest_score").desc(), F.col("page_rank")], k)
     return out.select("rank", "id", "buyer_interest_score")
+
+
+# ---- reference SQL (DuckDB) stating the expected results ----------------
+
+ENRICH_LISTINGS_SQL = """
+SELECT l.id, l.reference, l.title, l.type, l.city, l.postal_code, l.price, l.surface_m2, l.rooms,
+       l.status, l.description, l.energy_class, a.name AS agency_name, a.region,
+       coalesce(p.url, '') AS primary_media_url,
+       coalesce(m.monthly_views, 0) AS monthly_views,
+       coalesce(m.buyer_interest_score, 0) AS buyer_interest_score,
+       coalesce(m.estimated_days_on_market, 0) AS estimated_days_on_market,
+       coalesce(m.estimated_rent_yield, 0) AS estimated_rent_yield,
+       coalesce(m.district_score, 0) AS district_score
+FROM listings l
+LEFT JOIN agencies a ON a.id = l.agency_id
+LEFT JOIN (SELECT property_id, arg_min(url, id) AS url FROM listing_media
+           WHERE is_primary = 1 GROUP BY property_id) p ON p.property_id = l.id
+LEFT JOIN listing_metrics m ON m.property_id = l.id
+"""
+
+FILTER_LISTINGS_SQL = f"""
+SELECT * FROM ({ENRICH_LISTINGS_SQL}) e
+WHERE lower(e.type) = lower('maison') AND e.price <= 650000
+"""
+
+SEARCH_LISTINGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CASE status WHEN 'Disponible' THEN 0
+                                                    WHEN 'Sous offre' THEN 1 ELSE 2 END,
+                                        buyer_interest_score DESC, price DESC, id) AS INTEGER)
+         AS rank, *
+FROM ({ENRICH_LISTINGS_SQL})
+QUALIFY rank <= 24
+"""
+
+LISTING_BY_ID_SQL = f"SELECT * FROM ({ENRICH_LISTINGS_SQL}) WHERE id = 1"
+
+RECOMMENDED_LISTINGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rank) AS INTEGER) AS rank, id, title, city, price,
+       buyer_interest_score
+FROM ({SEARCH_LISTINGS_SQL}) WHERE status = 'Disponible'
+QUALIFY row_number() OVER (ORDER BY rank) <= 4
+"""
+
+PRIORITY_LISTINGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY buyer_interest_score DESC, rank) AS INTEGER) AS rank,
+       id, buyer_interest_score
+FROM ({SEARCH_LISTINGS_SQL}) WHERE status = 'Disponible'
+QUALIFY row_number() OVER (ORDER BY buyer_interest_score DESC, rank) <= 4
+"""

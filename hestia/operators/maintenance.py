@@ -296,3 +296,53 @@ def cascade_delete_listings(listings: DataFrame, media: DataFrame, metrics: Data
             listings.join(gone.withColumnRenamed("property_id", "id"), "id", "left_anti"),
             media.join(gone, "property_id", "left_anti"),
             metrics.join(gone, "property_id", "left_anti"))
+
+
+# ---- reference SQL (DuckDB) stating the expected results ----------------
+# With unique ids (as the stored tables promise) sequential insertion under
+# one more key reduces to "first row per key in id order".
+
+LOAD_SALES_HISTORY_SQL = """
+SELECT * FROM sales_history
+WHERE id IS NOT NULL AND property_type IS NOT NULL AND city IS NOT NULL
+  AND sale_price IS NOT NULL AND surface_m2 IS NOT NULL AND sold_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city, property_type, sold_at, sale_price ORDER BY id) = 1
+"""
+
+LOAD_AGENCIES_SQL = """
+SELECT * FROM agencies
+WHERE id IS NOT NULL AND name IS NOT NULL AND city IS NOT NULL AND created_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY id) = 1
+"""
+
+APPEND_NEW_REQUESTS_SQL = """
+SELECT id, property_id, full_name, email, phone, preferred_contact, message, status, created_at
+FROM contact_requests
+QUALIFY row_number() OVER (PARTITION BY email, full_name, created_at ORDER BY id) = 1
+"""
+
+CASCADE_DELETE_AGENCIES_SQL = """
+SELECT a.id AS agency_id,
+       NOT (EXISTS (SELECT 1 FROM listings l WHERE l.agency_id = a.id)
+            OR EXISTS (SELECT 1 FROM sales_history s WHERE s.agency_id = a.id)) AS deleted,
+       CASE WHEN EXISTS (SELECT 1 FROM listings l WHERE l.agency_id = a.id) THEN 'listings'
+            WHEN EXISTS (SELECT 1 FROM sales_history s WHERE s.agency_id = a.id)
+            THEN 'sales_history' END AS blocked_by,
+       CASE WHEN EXISTS (SELECT 1 FROM listings l WHERE l.agency_id = a.id)
+              OR EXISTS (SELECT 1 FROM sales_history s WHERE s.agency_id = a.id) THEN 0
+            ELSE (SELECT count(*) FROM network_sites n WHERE n.agency_id = a.id) END
+         AS sites_removed
+FROM agencies a WHERE a.city = 'Ajaccio'
+"""
+
+CASCADE_DELETE_LISTINGS_SQL = """
+SELECT l.id AS property_id,
+       NOT EXISTS (SELECT 1 FROM contact_requests r WHERE r.property_id = l.id) AS deleted,
+       CASE WHEN EXISTS (SELECT 1 FROM contact_requests r WHERE r.property_id = l.id) THEN 0
+            ELSE (SELECT count(*) FROM listing_media m WHERE m.property_id = l.id) END
+         AS media_removed,
+       CASE WHEN EXISTS (SELECT 1 FROM contact_requests r WHERE r.property_id = l.id) THEN 0
+            ELSE (SELECT count(*) FROM listing_metrics m WHERE m.property_id = l.id) END
+         AS metrics_removed
+FROM listings l WHERE l.status = 'Vendu'
+"""

@@ -163,3 +163,71 @@ def market_report(portfolio: DataFrame, demand: DataFrame, hotspots: DataFrame)
                  F.lit("%, prix moyen "), _printed(F.col("average_price"), "dec"),
                  F.lit(" EUR")).alias("value"))
     return head.unionByName(cities)
+
+
+# ---- reference SQL (DuckDB) stating the expected results ----------------
+
+def _sql_mean(total: str, n: str, places: int) -> str:
+    # Exact mean rounded half away from zero for non-negative integer sums.
+    t = f"CAST({total} AS HUGEINT)"
+    return (f"CASE WHEN {n} > 0 THEN CAST((2 * {t} + {n}) // (2 * {n}) AS DOUBLE)"
+            f" / {10 ** places} END")
+
+
+PORTFOLIO_SUMMARY_SQL = f"""
+SELECT count(*) AS total_properties,
+       sum(CASE WHEN status = 'Disponible' THEN 1 ELSE 0 END) AS available_properties,
+       {_sql_mean('sum(price)', 'count(price)', 0)} AS average_price,
+       {_sql_mean('sum(coalesce(surface_m2, 0))', 'count(*)', 0)} AS average_surface
+FROM listings
+"""
+
+DEMAND_SUMMARY_SQL = f"""
+SELECT {_sql_mean('sum(monthly_views)', 'count(*)', 0)} AS average_views,
+       {_sql_mean('sum(round(buyer_interest_score * 10))', 'count(*)', 1)} AS average_interest,
+       {_sql_mean('sum(estimated_days_on_market)', 'count(*)', 0)} AS average_days_on_market
+FROM listing_metrics
+"""
+
+CITY_MARKET_TABLE_SQL = f"""
+WITH f AS (
+  SELECT l.city, count(*) AS n, sum(l.price) AS sp,
+         sum(coalesce(round(m.buyer_interest_score * 10), 0)) AS si,
+         sum(coalesce(round(m.estimated_rent_yield * 10), 0)) AS sy,
+         sum(coalesce(m.estimated_days_on_market, 0)) AS sd
+  FROM listings l LEFT JOIN listing_metrics m ON m.property_id = l.id
+  GROUP BY l.city),
+g AS (
+  SELECT city, n AS property_count, {_sql_mean('sp', 'n', 0)} AS average_price,
+         {_sql_mean('si', 'n', 1)} AS interest_score, {_sql_mean('sy', 'n', 1)} AS rent_yield,
+         {_sql_mean('sd', 'n', 0)} AS days_on_market
+  FROM f)
+SELECT CAST(row_number() OVER (ORDER BY interest_score DESC, rent_yield DESC,
+                                        average_price ASC, city ASC) AS INTEGER) AS rank,
+       city, property_count, average_price, interest_score, rent_yield, days_on_market
+FROM g
+"""
+
+CITY_HOTSPOTS_SQL = f"SELECT * FROM ({CITY_MARKET_TABLE_SQL}) WHERE rank <= 4"
+
+PRICE_BY_TYPE_SQL = f"""
+WITH g AS (SELECT type, count(*) AS property_count,
+                  {_sql_mean('sum(price)', 'count(*)', 0)} AS average_price
+           FROM listings GROUP BY type)
+SELECT CAST(row_number() OVER (ORDER BY average_price DESC, type) AS INTEGER) AS rank,
+       type, property_count, average_price
+FROM g
+"""
+
+PRICE_INDEX_BY_TYPE_SQL = f"""
+WITH t AS ({PRICE_BY_TYPE_SQL}), m AS (SELECT greatest(max(average_price), 1) AS m FROM t)
+SELECT type, CAST(greatest(8, round(average_price / m * 100)) AS BIGINT) AS price_index
+FROM t, m
+"""
+
+RECENT_SALES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sold_at DESC, id) AS INTEGER) AS rank,
+       id, city, property_type, sale_price, surface_m2, sold_at
+FROM sales_history
+QUALIFY rank <= 6
+"""

@@ -56,3 +56,25 @@ def network_overview(agencies: DataFrame, sites: DataFrame, k: int = 4) -> DataF
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "name"))),
                     lambda s: s["name"]).alias("main_site_names"))
     return network_totals(agencies, sites).crossJoin(names)
+
+
+# ---- reference SQL (DuckDB) stating the expected results ----------------
+
+AGENCY_NETWORK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN s.site_type = 'Siege' THEN 0 ELSE 1 END,
+                                        a.city, a.name, a.id) AS INTEGER) AS rank,
+       a.id AS agency_id, a.name, a.city, a.region, a.phone, a.email, s.site_type,
+       s.workstations_count, s.printers_count, s.vpn_enabled, s.notes
+FROM agencies a JOIN network_sites s ON s.agency_id = a.id
+"""
+
+MAIN_SITES_SQL = f"SELECT * FROM ({AGENCY_NETWORK_SQL}) WHERE rank <= 4"
+
+NETWORK_TOTALS_SQL = f"""
+SELECT count(*) AS site_count,
+       count(*) FILTER (WHERE site_type = 'Agence') AS agency_count,
+       coalesce(sum(workstations_count), 0) AS total_workstations,
+       count(*) FILTER (WHERE vpn_enabled = 1) AS vpn_count,
+       arg_min(city, rank) FILTER (WHERE site_type = 'Siege') AS headquarters_city
+FROM ({AGENCY_NETWORK_SQL})
+"""
