@@ -133,20 +133,21 @@ def latest_requests_per_client(enriched: DataFrame, k: int = 12) -> DataFrame:
 
 def parse_lead_queries(payloads: DataFrame) -> DataFrame:
     """GET /api/contact-requests: (seq, email, limit, reject_reason)."""
-    rows = requests_for(payloads, "GET", "/api/contact-requests")
-    pairs = query_pairs(F.col("query"))
-    email = F.nullif(email_key(first_param(pairs, "email")), F.lit(""))
-    raw = first_param(pairs, "limit")
-    ok, value = parse_integer_text(raw)
-    absent = raw.isNull() | (raw == "") | (raw == "null")
-    bad = ~absent & (~ok | value.isNull())
-    limit = F.when(absent, F.lit(PAGE_DEFAULT)).otherwise(
-        F.least(F.greatest(value, F.lit(1)), F.lit(PAGE_MAX)))
-    return rows.select(
-        "seq",
-        F.when(~bad, email).alias("email"),
-        F.when(~bad, limit).cast("long").alias("limit"),
-        F.when(bad, F.lit("invalid_number")).alias("reject_reason"))
+    pairs = F.col("_pairs")
+    raw = requests_for(payloads, "GET", "/api/contact-requests").select(
+        "seq", query_pairs(F.col("query")).alias("_pairs")).select(
+        "seq", first_param(pairs, "email").alias("email"), first_param(pairs, "limit").alias("raw"))
+    ok, value = parse_integer_text(F.col("raw"))
+    absent = F.col("raw").isNull() | (F.col("raw") == "") | (F.col("raw") == "null")
+    typed = raw.select(
+        "seq", F.nullif(email_key(F.col("email")), F.lit("")).alias("email"),
+        F.when(absent, F.lit(PAGE_DEFAULT)).otherwise(
+            F.least(F.greatest(value, F.lit(1)), F.lit(PAGE_MAX))).cast("long").alias("limit"),
+        (~absent & (~ok | value.isNull())).alias("_bad"))
+    bad = F.col("_bad")
+    return typed.select("seq", F.when(~bad, F.col("email")).alias("email"),
+                        F.when(~bad, F.col("limit")).alias("limit"),
+                        F.when(bad, F.lit("invalid_number")).alias("reject_reason"))
 
 
 def answer_lead_queries(queries: DataFrame, enriched: DataFrame) -> DataFrame:
