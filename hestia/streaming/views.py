@@ -1,8 +1,8 @@
 """Per-visitor recently viewed listings kept current from the view stream.
 
-State is keyed by (owner, bucket) where the bucket is a hash of the
-listing id: a visitor who views a large share of the stream (anonymous
-visitors share one owner) is spread over several tasks. Each key keeps at
+State is keyed by (owner, bucket). Anonymous visitors share one owner and
+draw a large share of the stream, so their views are spread over several
+buckets by a hash of the listing id; a signed-in visitor has one bucket. Each key keeps at
 most k entries: the k listings with the latest (viewed_at, seq). That is
 exact, because an entry can only move to a later time, so a listing
 pushed out by k newer ones never returns unless it is viewed again later.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hestia.operators.history import HISTORY_COLUMNS, owner_key
+from hestia.operators.history import GUEST, HISTORY_COLUMNS, owner_key
 from hestia.operators.listings import ranked
 from hestia.sources.schemas import LISTING_VIEWS
 
@@ -38,6 +38,12 @@ def _file_source(reader, path: str) -> DataFrame:
 
 
 def _top_k(k: int):
+    # Everything the update needs is defined here, so the function is
+    # shipped to the Python workers by value.
+    def _keep_top(frame: pd.DataFrame, k: int) -> pd.DataFrame:
+        frame = frame.sort_values(["last_at", "last_seq"], ascending=False, kind="stable")
+        return frame.drop_duplicates("property_id", keep="first").head(k)
+
     def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         owner, bucket = key
         if state.exists:
@@ -48,11 +54,12 @@ def _top_k(k: int):
             best = pd.DataFrame({"property_id": pd.Series(dtype="int64"),
                                  "last_at": pd.Series(dtype="datetime64[us]"),
                                  "last_seq": pd.Series(dtype="int64")})
+        parts = [best] if len(best) else []
         for chunk in chunks:
-            merged = pd.concat([best, chunk[["property_id", "last_at", "last_seq"]]],
-                               ignore_index=True)
-            merged = merged.sort_values(["last_at", "last_seq"], ascending=False, kind="stable")
-            best = merged.drop_duplicates("property_id", keep="first").head(k)
+            parts.append(chunk[["property_id", "last_at", "last_seq"]])
+            if sum(len(p) for p in parts) > 4096:
+                parts = [_keep_top(pd.concat(parts, ignore_index=True), k)]
+        best = _keep_top(pd.concat(parts, ignore_index=True), k)
         best = best.reset_index(drop=True)
         state.update((best["property_id"].astype("int64").tolist(),
                       [t.to_pydatetime() for t in pd.to_datetime(best["last_at"])],
@@ -76,7 +83,9 @@ def start_recent_views(spark: SparkSession, views_path: str, listings: DataFrame
     existing = listings.select(F.col("id").alias("property_id"))
     keyed = (views.join(existing, "property_id")
              .select(owner_key(F.col("owner")).alias("owner"),
-                     (F.pmod(F.xxhash64("property_id"), F.lit(buckets))).cast("int").alias("bucket"),
+                     F.when(owner_key(F.col("owner")) == GUEST,
+                            F.pmod(F.xxhash64("property_id"), F.lit(buckets)))
+                      .otherwise(F.lit(0)).cast("int").alias("bucket"),
                      "property_id", F.col("viewed_at").alias("last_at"),
                      F.col("seq").alias("last_seq")))
     tops = keyed.groupBy("owner", "bucket").applyInPandasWithState(
