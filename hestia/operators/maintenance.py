@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hestia.sources.schemas import ROLES, TABLES
-from hestia.sources.storage import shared_dir
+from hestia.sources.storage import checkpointed
 
 KEPT, SKIPPED, OPEN = "kept", "skipped", "open"
 
@@ -47,8 +47,7 @@ class UniqueRule:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def sequential_insert(rows: DataFrame, order: list[str], rules: list[UniqueRule],

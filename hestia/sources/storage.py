@@ -65,3 +65,13 @@ def read_snapshot(spark: SparkSession, root: str, table: str):
     """The latest snapshot of a table, or None."""
     path = current_snapshot(spark, root, table)
     return spark.read.parquet(path) if path else None
+
+
+def checkpointed(df):
+    """df written to the shared checkpoint folder and read back (eager).
+
+    Cuts the lineage of a frame that later steps read several times, and
+    survives the loss of executors, unlike a local checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
