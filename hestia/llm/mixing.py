@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hestia.llm.text_columns import split_words, word_count
 from hestia.sources.storage import checkpointed
 
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -24,13 +25,6 @@ CELLS = 4096
 LANES = 1024
 
 
-def word_count(text: Column) -> Column:
-    """Number of words in a text: runs without white space. Null has none."""
-    plain = F.translate(text, "\t\n\u000b\f\r", "     ")
-    pieces = F.size(F.filter(F.split(plain, " "), lambda w: w != ""))
-    return F.when(text.isNull(), 0).otherwise(pieces).cast("long")
-
-
 def source_targets(sizes: DataFrame, weights: list[int]) -> DataFrame:
     """Words that the mix takes of each source; columns source, source_size, target, weight.
 
@@ -114,8 +108,7 @@ def repeated(mixed: DataFrame, text: str = "text") -> DataFrame:
     """
     columns = [c for c in mixed.columns if c not in ("size", "source_size", "target", "taken")]
     copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
-    words = F.filter(F.split(F.translate(text, "\t\n\u000b\f\r", "     "), " "), lambda w: w != "")
-    cut = F.array_join(F.slice(words, 1, (F.col("taken") % F.col("size")).cast("int")), " ")
+    cut = F.array_join(F.slice(split_words(F.col(text)), 1, (F.col("taken") % F.col("size")).cast("int")), " ")
     return (mixed.where("taken > 0").withColumn("copy", F.explode(copies))
             .withColumn(text, F.when(F.col("copy") * F.col("size") > F.col("taken"), cut).otherwise(F.col(text)))
             .select(*columns))

@@ -15,39 +15,42 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hestia.llm.text_columns import SPACE, split_words
+
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 MOST_ROWS = 20_000
 MOST_RULES = 12
 MOST_CONDITIONS = 4
 CUTS = 32
-LEAST_PRECISION = 0.9
+LEAST_PRECISION = 0.97
 LEAST_ROWS = 5
 FEATURES = ("n_words", "mean_word", "symbol_share", "duplicate_line_share", "repeat_share", "distinct_share",
-            "upper_share", "exclamation_share", "line_words")
-
-
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.translate(text, "\t\n\u000b\f\r", "     "), " "), lambda w: w != "")
+            "exclamation_share", "line_words")
 
 
 def _repeated_words(hashes: Column) -> Column:
     """How many words lie in a window of five that stands in the text twice or more."""
-    at = lambda k: F.slice(hashes, 1 + k, F.greatest(F.size(hashes) - WINDOW + 1, F.lit(0)))
-    keyed = F.sort_array(F.transform(
-        F.arrays_zip(*(at(k).alias(f"w{k}") for k in range(WINDOW))),
-        lambda w, i: F.struct(F.xxhash64(*(w[f"w{k}"] for k in range(WINDOW))).alias("key"), i.alias("at"))))
+    after = lambda array, k: F.slice(array, 1 + k, F.greatest(F.size(array) - k, F.lit(0)))
+
+    def joined(left: Column, right: Column, k: int) -> Column:
+        """A hash of each item of `left` with the one k places on in `right`."""
+        return F.zip_with(F.slice(left, 1, F.greatest(F.size(right) - k, F.lit(0))), after(right, k), lambda a, b: F.xxhash64(a, b))
+
+    bind = lambda value, use: F.transform(F.array(value), use)[0]
+    pairs = lambda h: bind(joined(h, h, 1), lambda two: joined(joined(two, two, 2), h, WINDOW - 1))
+    keyed = lambda windows: F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("key"), i.alias("at"))))
 
     def repeats(ranked: Column) -> Column:
         equal = lambda w, i: F.coalesce(w["key"] == F.get(ranked, i)["key"], F.lit(False))
         return F.filter(ranked, lambda w, i: equal(w, i + 1) | equal(w, i - 1))
 
-    # The sorted array is bound to a name, or each comparison would sort anew.
-    twice = F.transform(F.array(keyed), repeats)[0]
-    places = F.sort_array(F.transform(twice, lambda w: w["at"]))
     state = F.struct(F.lit(0).alias("upto"), F.lit(0).alias("total"))
-    return F.aggregate(places, state, lambda s, p: F.struct(
+    covered = lambda places: F.aggregate(places, state, lambda s, p: F.struct(
         (p + WINDOW).alias("upto"), (s["total"] + p + WINDOW - F.greatest(p, s["upto"])).alias("total")), lambda s: s["total"])
+    # Arrays are bound to names, or each use would compute them anew. Most texts repeat no window.
+    return bind(pairs(hashes), lambda windows: F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
+        covered(F.sort_array(F.transform(bind(keyed(windows), repeats), lambda w: w["at"])))))
 
 
 def text_statistics(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -55,21 +58,27 @@ def text_statistics(texts: DataFrame, text: str = "text") -> DataFrame:
 
     n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines
     with a word that equal an earlier line), n_repeat_words (words in
-    five-word windows found more than once), n_distinct_words, n_upper,
+    five-word windows found more than once), n_distinct_words,
     n_exclamations and n_lines. A null text counts as empty. Former columns of
     these names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(whole, "\n"), lambda line: F.trim(F.translate(line, "\t\u000b\f\r", "    ")) != "")
-    count = lambda characters: F.length(whole) - F.length(F.translate(whole, characters, ""))
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    hashed = texts.withColumn("_hashes", F.transform(_words(whole), lambda w: F.xxhash64(w)))
+    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+
+    def count(characters: str) -> Column:
+        rest = whole
+        for c in characters:
+            rest = F.replace(rest, F.lit(c), F.lit(""))
+        return F.length(whole) - F.length(rest)
+
+    hashed = (texts.withColumn("_words", split_words(whole)).withColumn("_lines", lines)
+              .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w))))
     columns = {
-        "n_words": F.size("_hashes"), "word_chars": F.length(F.translate(whole, " \t\n\u000b\f\r", "")),
-        "n_symbols": count(SYMBOLS), "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_words": F.size("_hashes"), "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": count(SYMBOLS), "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": _repeated_words(F.col("_hashes")), "n_distinct_words": F.size(F.array_distinct("_hashes")),
-        "n_upper": count(upper), "n_exclamations": count("!"), "n_lines": F.size(lines)}
-    return hashed.withColumns({k: v.cast("long") for k, v in columns.items()}).drop("_hashes")
+        "n_exclamations": count("!"), "n_lines": F.size("_lines")}
+    return hashed.withColumns({k: v.cast("long") for k, v in columns.items()}).drop("_words", "_lines", "_hashes")
 
 
 def rule_features() -> dict[str, Column]:
@@ -78,7 +87,7 @@ def rule_features() -> dict[str, Column]:
     return dict(zip(FEATURES, (
         F.col("n_words").cast("double"), per("word_chars", "n_words"), per("n_symbols", "word_chars"),
         per("n_dup_lines", "n_lines"), per("n_repeat_words", "n_words"), per("n_distinct_words", "n_words"),
-        per("n_upper", "word_chars"), per("n_exclamations", "n_words"), per("n_words", "n_lines"))))
+        per("n_exclamations", "n_words"), per("n_words", "n_lines"))))
 
 
 @dataclass(frozen=True)
@@ -139,7 +148,7 @@ def _prune(rule: list[Condition], rows: list[tuple]) -> list[Condition]:
         bad, good = _covered(rule[:length], rows)
         return (bad - good) / (bad + good) if bad + good else -1.0
 
-    return rule[: max(range(1, len(rule) + 1), key=lambda n: (worth(n), -n))] if rule else rule
+    return rule[: max(range(1, len(rule) + 1), key=lambda n: (worth(n), n))] if rule else rule
 
 
 def learn_rules(labelled: DataFrame, bad: str = "bad", most_rows: int = MOST_ROWS) -> list[list[Condition]]:

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hestia.llm.mixing import mix
+from hestia.llm.page_text import extract_text
 from hestia.llm.personal_data import BASE, find_personal_data
 from hestia.llm.piece_encoding import decode_ids, encode_texts, read_model
+from hestia.llm.quality_grade import GradeModel, fit_grades, grade_texts
 from hestia.llm.quality_rules import MOST_ROWS, first_rule, learn_rules, text_statistics
+from hestia.llm.substring_dedup import remove_repeats
 from hestia.llm.top_k import nearest
+from hestia.llm.toxicity import learn_examples, score_texts
 
 
 def _read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -58,3 +62,38 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     return text_statistics(documents).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & first_rule(rules).isNull()).alias("kept"), first_rule(rules).alias("rule"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that stand in a passage of an earlier one, and a digest of the rest."""
+    return remove_repeats(_read(spark, base, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out from learning."""
+    documents, labels = _read(spark, base, "documents"), _read(spark, base, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    examples = learn_examples(documents, labels.where(~held_out))
+    return score_texts(documents.select("doc_id", "text"), examples).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def graded(documents: DataFrame, labels: DataFrame) -> GradeModel:
+    """A model of three grades: poor, well written but toxic, well written and clean."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2))
+    return fit_grades(documents.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id"))
+
+
+def quality_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Expected grade of every document, its probability of being well written, and whether it is kept."""
+    documents = _read(spark, base, "documents")
+    model = graded(documents, _read(spark, base, "labels"))
+    return grade_texts(documents.select("doc_id", "text"), model).select(
+        "doc_id", "expected_grade", "tail", (F.col("tail") >= 0.5).alias("kept"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(_read(spark, base, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
