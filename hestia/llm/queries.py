@@ -13,6 +13,7 @@ from hestia.llm.personal_data import BASE, find_personal_data
 from hestia.llm.piece_encoding import decode_ids, encode_texts, read_model
 from hestia.llm.quality_grade import GradeModel, fit_grades, grade_texts
 from hestia.llm.quality_rules import MOST_ROWS, first_rule, learn_rules, text_statistics
+from hestia.llm.set_join import similar_texts
 from hestia.llm.substring_dedup import remove_repeats
 from hestia.llm.top_k import nearest
 from hestia.llm.toxicity import learn_examples, score_texts
@@ -97,3 +98,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     return extract_text(_read(spark, base, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 90% alike."""
+    return similar_texts(_read(spark, base, "documents"))
