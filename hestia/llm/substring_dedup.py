@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 
 from hestia.llm.fm_index import CONTEXT, FmIndex
 from hestia.llm.words import Words, mix, runs_of, sliced, words_of
-from hestia.sources.storage import checkpointed
-
 ANCHOR_WORDS = 5
-SHARD_SEGMENTS = 40_000
+SHARD_TEXT = 16 << 20
 LAST = 2**63 - 1
 
 
@@ -65,7 +63,8 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
             yield pa.RecordBatch.from_arrays(
                 [part.column("document").take(pa.array(owner[new])), pa.array(anchor[new].view(np.int64))], names=["document", "anchor"])
 
-    anchors = documents.select("document", "text").mapInArrow(list_anchors, "document long, anchor long")
+    # Dealt out by anchor once, for the count and for the join with it.
+    anchors = documents.select("document", "text").mapInArrow(list_anchors, "document long, anchor long").repartition("anchor")
     shared = anchors.groupBy(F.col("anchor").alias("found")).agg(F.min("document").alias("a"), F.max("document").alias("b")).where("a < b")
     shared = anchors.join(shared, F.col("anchor") == F.col("found")).groupBy(F.col("document").alias("of")).agg(F.collect_set("anchor").alias("shared"))
 
@@ -93,9 +92,9 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
     segments = (documents.join(shared, F.col("document") == F.col("of")).select("document", "text_key", "text", "shared")
                 .mapInArrow(list_segments, "document long, text_key long, start int, anchor long, words binary")
                 .withColumn("segment", F.xxhash64("anchor", "words")))
-    distinct = checkpointed(segments.groupBy("segment").agg(
-        F.min("document").alias("first"), F.first("anchor").alias("anchor"), F.first("words").alias("words")))
-    shards = distinct.count() // SHARD_SEGMENTS + 1
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = segments.select("segment", "document", "words", F.pmod("anchor", F.lit(size // SHARD_TEXT + 1)).alias("shard")).repartition("shard")
+    distinct = dealt.groupBy("shard", "segment").agg(F.min("document").alias("first"), F.first("words").alias("words"))
 
     def search(table: pa.Table) -> pa.Table:
         sizes = np.array([len(w.as_buffer()) // 4 for w in table.column("words")])
@@ -124,8 +123,7 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
         return pa.table({"found": table.column("segment"), "earliest": pa.ListArray.from_arrays(
             pa.array(np.append(0, at).astype(np.int32)), pa.array(best[place]))})
 
-    answers = (distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
-               .applyInArrow(search, "found long, earliest array<long>"))
+    answers = distinct.groupBy("shard").applyInArrow(search, "found long, earliest array<long>")
     later = F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("document"), F.col("start") + i)), lambda p: p.isNotNull())
     repeats = (segments.select("document", "text_key", "start", "segment").join(answers, F.col("segment") == F.col("found"))
                .select(F.col("document").alias("of"), "text_key", later.alias("places")).where(F.size("places") > 0)
