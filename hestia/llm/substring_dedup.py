@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hestia.llm.fm_index import CONTEXT, FmIndex
 from hestia.llm.words import Words, mix, runs_of, sliced, words_of
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 6
 SHARD_TEXT = 16 << 20
 LAST = 2**63 - 1
 
