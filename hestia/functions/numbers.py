@@ -19,7 +19,7 @@ INTEGER_TEXT = r"(?U)^\s*[+-]?[0-9]+\s*$"
 def _rounded_ratio(total: Column, n: Column) -> Column:
     t = total.cast("decimal(38,0)")
     k = n.cast("decimal(38,0)")
-    q = F.floor((F.abs(t) * 2 + k) / (k * 2))
+    q = F.call_function("div", F.abs(t) * 2 + k, F.when(k > 0, k * 2))
     return F.when(k > 0, F.signum(t) * q)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # 'YYYY-MM-DD', optionally ' ' or 'T' then HH:MM[:SS[.fraction]], then an
 # optional 'Z' or +HH:MM offset after the time.
 _STAMP = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-          r"(?:[ T]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+          r"(?:[ T]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
 
 
 def parse_stamp(c: Column) -> Column:

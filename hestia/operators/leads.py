@@ -138,12 +138,14 @@ def parse_lead_queries(payloads: DataFrame) -> DataFrame:
         "seq", query_pairs(F.col("query")).alias("_pairs")).select(
         "seq", first_param(pairs, "email").alias("email"), first_param(pairs, "limit").alias("raw"))
     ok, value = parse_integer_text(F.col("raw"))
+    # Text beyond a long is still an integer, so it is clamped by its sign.
+    value = F.coalesce(value, F.when(F.contains(F.col("raw"), F.lit("-")), 1).otherwise(PAGE_MAX))
     absent = F.col("raw").isNull() | (F.col("raw") == "") | (F.col("raw") == "null")
     typed = raw.select(
         "seq", F.nullif(email_key(F.col("email")), F.lit("")).alias("email"),
         F.when(absent, F.lit(PAGE_DEFAULT)).otherwise(
             F.least(F.greatest(value, F.lit(1)), F.lit(PAGE_MAX))).cast("long").alias("limit"),
-        (~absent & (~ok | value.isNull())).alias("_bad"))
+        (~absent & ~ok).alias("_bad"))
     bad = F.col("_bad")
     return typed.select("seq", F.when(~bad, F.col("email")).alias("email"),
                         F.when(~bad, F.col("limit")).alias("limit"),

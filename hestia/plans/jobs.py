@@ -9,6 +9,7 @@ tables from any other source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hestia.operators import listings as L
 from hestia.operators import maintenance as T
@@ -153,7 +154,9 @@ def normalize_searches(spark: SparkSession, base: str) -> DataFrame:
 def answer_search_requests(spark: SparkSession, base: str) -> DataFrame:
     """The ranked page of every accepted catalogue search."""
     searches = Q.normalize_searches(*read_tables(spark, base, "api_payloads"))
-    return Q.answer_searches(searches, enriched_listings(spark, base))
+    listings, metrics = read_tables(spark, base, "listings", "listing_metrics")
+    score = metrics.select(F.col("property_id").alias("id"), "buyer_interest_score")
+    return Q.answer_searches(searches, listings.join(score, "id", "left").fillna(0.0, ["buyer_interest_score"]))
 
 
 # ---- leads ----------------------------------------------------------------
