@@ -71,13 +71,14 @@ class GradeModel:
         return _sigmoid(level[:, None] - self.thresholds)
 
 
-def fit_grades(graded: DataFrame, grade: str = "grade", text: str = "text", id: str = "doc_id", most: int = MOST_EXAMPLES) -> GradeModel:
+def fit_grades(texts: DataFrame, grades: DataFrame, grade: str = "grade", text: str = "text", id: str = "doc_id", most: int = MOST_EXAMPLES) -> GradeModel:
     """Fit on at most `most` graded texts, those with the lowest hash of their id.
 
-    Grades are whole numbers from 0 up; rows with a null grade take no part.
+    Grades are whole numbers from 0 up; rows with a null grade or id take no part.
     """
-    chosen = graded.where(F.col(grade).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(grade).cast("int").alias("grade"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id", "grade").limit(most).repartition(16, "id")
+    few = (grades.where(F.col(grade).isNotNull() & F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(grade).cast("int").alias("grade"))
+           .orderBy(F.xxhash64("id"), "id", "grade").limit(most))
+    chosen = texts.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(few), "id")
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -58,7 +58,7 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     documents = _read(spark, base, "documents").select("doc_id", "text")
     labels = _read(spark, base, "labels").where("quality is not null").select("doc_id", (1 - F.col("quality")).alias("bad"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "bad").limit(MOST_ROWS)
-    rules = learn_rules(text_statistics(documents.join(chosen, "doc_id")))
+    rules = learn_rules(text_statistics(documents.join(F.broadcast(chosen), "doc_id")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return text_statistics(documents).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
@@ -83,7 +83,7 @@ def toxicity(spark: SparkSession, base: str) -> DataFrame:
 def graded(documents: DataFrame, labels: DataFrame) -> GradeModel:
     """A model of three grades: poor, well written but toxic, well written and clean."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2))
-    return fit_grades(documents.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id"))
+    return fit_grades(documents, labels.select("doc_id", grade.alias("grade")))
 
 
 def quality_grades(spark: SparkSession, base: str) -> DataFrame:

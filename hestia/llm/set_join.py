@@ -151,7 +151,8 @@ def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", shin
 
     sets = checkpointed(documents.mapInArrow(describe, "document long, size long, key long, marks array<long>"))
     distinct = sets.where("size > 0").groupBy("key").agg(F.min("document").alias("first"), F.first("size").alias("size"))
-    marks = sets.select("key", F.explode("marks").alias("mark"))
+    # Dealt out by signature once, for the count and for the join with it.
+    marks = sets.select("key", F.explode("marks").alias("mark")).repartition("mark")
     shared = marks.groupBy(F.col("mark").alias("found")).agg(F.min("key").alias("u"), F.max("key").alias("most")).where("u < most")
     families = components(marks.join(shared, F.col("mark") == F.col("found")).select("u", F.col("key").alias("v")))
     members = families.join(distinct, F.col("node") == F.col("key")).select("key", F.col("component").alias("family"), "first", "size")

@@ -115,7 +115,7 @@ def learn_examples(texts: DataFrame, labels: DataFrame, label: str = "toxic", id
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(id).isNotNull()).groupBy(id).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64(id), id).limit(most))
-    known = texts.select(id, F.col(text).alias("text")).join(chosen, id).select(F.col(id).alias("id"), "text", "label")
+    known = texts.select(id, F.col(text).alias("text")).join(F.broadcast(chosen), id).select(F.col(id).alias("id"), "text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
