@@ -1,8 +1,11 @@
 """Near-duplicate texts: an exact Jaccard join on sets of word shingles.
 
 Shingles are dealt by hash into slightly more parts than two similar sets can
-differ in, so similar sets agree on a whole part: its hash is their common
-signature. Sets chained by signatures form a family. In a family each set is
+differ in, so similar sets agree on some whole parts: their hashes are common
+signatures. A set with fewer signatures in common with others than similar sets
+must have is alone; the others leave that many of their commonest ones out, so
+a passage that many texts quote doesn't tie them together. Sets chained by
+what is left form a family. In a family each set is
 kept as its difference from one member, the pivot, and two sets' overlap
 follows from their differences. A set similar to the pivot is answered by
 that; the others look up the family's differences in an index whose lists are
@@ -55,16 +58,17 @@ def _size_classes(similarity: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _signatures(runs: np.ndarray, offsets: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets and whose they are; two similar sets share one at least."""
+def _signatures(runs: np.ndarray, offsets: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all sets, whose they are, and how many of them each set shares with any similar one at least."""
     bounds, sizes, found = _size_classes(similarity), np.diff(offsets), []
+    need = np.full(len(sizes), LAST)
     least = 3 if similarity >= 90 else 1
     upper = np.searchsorted(bounds, sizes, "right") - 1
     # A set is looked for in its own class and in that of the smallest set similar to it.
     lower = np.searchsorted(bounds, -(-sizes * similarity // 100), "right") - 1
     for kind, rows in ((upper, upper >= 0), (lower, (lower >= 0) & (lower != upper))):
         differ = (bounds[kind + 1] - 1) * (100 - similarity) // similarity
-        parts = np.where(rows, differ + 2 + differ // (12 if least > 1 else 4), 0)
+        parts = np.where(rows, differ + 2 + differ // (12 if least > 1 else 2), 0)
         starts = np.cumsum(parts) - parts
         total = int(parts.sum())
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -79,11 +83,12 @@ def _signatures(runs: np.ndarray, offsets: np.ndarray, similarity: int) -> tuple
         whose = np.repeat(np.arange(len(sizes)), parts)
         weak = count < least
         # Parts with few shingles say little; they count only where too few others are left.
-        many = np.bincount(whose[weak], minlength=len(sizes)) >= parts - differ
-        used = ~weak | many[whose]
+        agreed = parts - differ - np.bincount(whose[weak], minlength=len(sizes))
+        used = ~weak | (agreed <= 0)[whose]
+        need = np.where(rows, np.minimum(need, np.maximum(agreed, 1)), need)
         place = np.arange(total) - starts[whose]
         found.append((mix(sums + mix((kind[whose] * 2**32 + place).astype(np.uint64)))[used], whose[used]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    return *(np.concatenate(x) for x in zip(*found)), need
 
 
 def _similar(a: np.ndarray, b: np.ndarray, differ: np.ndarray, similarity: int) -> np.ndarray:
@@ -141,20 +146,30 @@ def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", shin
                 runs, offsets = _sets(part.column("text"), shingle)
                 total = np.append(np.uint64(0), np.cumsum(mix(runs ^ np.uint64(0x5851F42D4C957F2D))))
                 key = mix(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64))
-                marks, owner = _signatures(runs, offsets, similarity)
+                marks, owner, need = _signatures(runs, offsets, similarity)
+                # Of equal sets in a slice, one carries the signatures.
+                first = np.zeros(part.num_rows, bool)
+                first[np.unique(key, return_index=True)[1]] = True
+                marks, owner = marks[first[owner]], owner[first[owner]]
                 order = np.argsort(owner, kind="stable")
                 cut = np.append(0, np.cumsum(np.bincount(owner, minlength=part.num_rows))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("document"), pa.array(np.diff(offsets)), pa.array(key.view(np.int64)),
+                    [part.column("document"), pa.array(np.diff(offsets)), pa.array(key.view(np.int64)), pa.array(need),
                      pa.ListArray.from_arrays(pa.array(cut), pa.array(marks[order].view(np.int64)))],
-                    names=["document", "size", "key", "marks"])
+                    names=["document", "size", "key", "need", "marks"])
 
-    sets = checkpointed(documents.mapInArrow(describe, "document long, size long, key long, marks array<long>"))
-    distinct = sets.where("size > 0").groupBy("key").agg(F.min("document").alias("first"), F.first("size").alias("size"))
+    sets = checkpointed(documents.mapInArrow(describe, "document long, size long, key long, need long, marks array<long>"))
+    distinct = sets.where("size > 0").groupBy("key").agg(F.min("document").alias("first"), F.first("size").alias("size"), F.first("need").alias("need"))
     # Dealt out by signature once, for the count and for the join with it.
-    marks = sets.select("key", F.explode("marks").alias("mark")).repartition("mark")
-    shared = marks.groupBy(F.col("mark").alias("found")).agg(F.min("key").alias("u"), F.max("key").alias("most")).where("u < most")
-    families = components(marks.join(shared, F.col("mark") == F.col("found")).select("u", F.col("key").alias("v")))
+    marks = sets.select("key", F.explode("marks").alias("mark")).where("mark is not null and key is not null").repartition("mark").distinct()
+    common = marks.groupBy(F.col("mark").alias("found")).agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = (marks.join(common, F.col("mark") == F.col("found")).groupBy(F.col("key").alias("of"))
+              .agg(F.sort_array(F.collect_list(F.struct("sets", "mark"))).alias("shared")))
+    rare = F.slice("shared", F.lit(1), (F.size("shared") - F.col("need") + 1).cast("int"))
+    kept = (distinct.join(shared, F.col("key") == F.col("of")).where(F.size("shared") >= F.col("need"))
+            .select("key", F.explode(rare["mark"]).alias("mark")).repartition("mark"))
+    heads = kept.groupBy(F.col("mark").alias("found")).agg(F.min("key").alias("u"))
+    families = components(kept.join(heads, F.col("mark") == F.col("found")).select("u", F.col("key").alias("v")))
     members = families.join(distinct, F.col("node") == F.col("key")).select("key", F.col("component").alias("family"), "first", "size")
     own = documents.join(members, F.col("document") == F.col("first")).dropDuplicates(["key"]).select("key", "family", "size", "text")
     own = checkpointed(own)
