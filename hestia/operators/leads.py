@@ -28,17 +28,19 @@ PAGE_DEFAULT, PAGE_MAX = 20, 50
 def enrich_requests(requests: DataFrame, listings: DataFrame, agencies: DataFrame,
                     fallback_agency: str = DEFAULT_AGENCY) -> DataFrame:
     """Every lead with its listing's reference, title and city and the
-    listing's agency name, with fallback labels. Row count is kept."""
+    listing's agency name, with fallback labels. Row count is kept, and so is
+    the ``rank`` of leads that were ranked before."""
     lst = listings.select(F.col("id").alias("property_id"), F.col("reference").alias("_ref"),
                           F.col("title").alias("_title"), F.col("city").alias("_city"),
                           F.col("agency_id").alias("_agency_id"))
     ag = agencies.select(F.col("id").alias("_agency_id"), F.col("name").alias("_agency"))
-    out = (requests.select(*REQUEST_COLUMNS)
+    rank = [c for c in requests.columns if c == "rank"]
+    out = (requests.select(*rank, *REQUEST_COLUMNS)
            .join(lst, "property_id", "left")
            .join(ag, "_agency_id", "left"))
     has_listing = F.col("_ref").isNotNull()
     return out.select(
-        *[c for c in ENRICHED_REQUEST_COLUMNS[:9]],
+        *rank, *ENRICHED_REQUEST_COLUMNS[:9],
         F.when(has_listing, F.col("_ref")).otherwise(F.lit("")).alias("property_reference"),
         F.when(has_listing, F.col("_title")).otherwise(F.lit("Bien non precise"))
          .alias("property_title"),
@@ -77,14 +79,17 @@ def clamp_limit(limit: int | None) -> int:
     return max(1, min(PAGE_MAX, PAGE_DEFAULT if limit is None else int(limit)))
 
 
-def latest_requests(enriched: DataFrame, email: str | None = None,
+def latest_requests(requests: DataFrame, email: str | None = None,
                     limit: int | None = PAGE_DEFAULT) -> DataFrame:
-    """The lead page: newest enriched leads, optionally of one email."""
+    """The newest leads, optionally of one email, with all their columns.
+
+    Stored leads can be cut to the page first and enriched after.
+    """
     email = _email_param(email)
-    rows = enriched
+    rows = requests
     if email is not None:
         rows = rows.filter(email_key(F.col("email")) == email_key(F.lit(email)))
-    return ranked(rows, lead_order(), clamp_limit(limit)).select("rank", *ENRICHED_REQUEST_COLUMNS)
+    return ranked(rows, lead_order(), clamp_limit(limit)).select("rank", *requests.columns)
 
 
 def request_status_counts(page: DataFrame) -> DataFrame:
@@ -121,13 +126,13 @@ def arbitration_queue(page: DataFrame) -> DataFrame:
     return queue(page, ARBITRATION_STATUSES)
 
 
-def latest_requests_per_client(enriched: DataFrame, k: int = 12) -> DataFrame:
+def latest_requests_per_client(requests: DataFrame, k: int = 12) -> DataFrame:
     """(email_key, rank, id): the k newest leads of every lower-cased email.
 
     A per-group top-k: Spark keeps k rows per email on the map side before
     the shuffle, so an email sending a large share of leads stays cheap.
     """
-    rows = enriched.withColumn("email_key", F.lower(F.col("email")))
+    rows = requests.withColumn("email_key", F.lower(F.col("email")))
     return ranked(rows, lead_order(), k, partition=["email_key"]).select("email_key", "rank", "id")
 
 
@@ -152,7 +157,7 @@ def parse_lead_queries(payloads: DataFrame) -> DataFrame:
                         F.when(bad, F.lit("invalid_number")).alias("reject_reason"))
 
 
-def answer_lead_queries(queries: DataFrame, enriched: DataFrame) -> DataFrame:
+def answer_lead_queries(queries: DataFrame, requests: DataFrame) -> DataFrame:
     """(seq, rank, id): the lead page of every accepted lead-list request.
 
     Requests without an email all read the same global page, computed once
@@ -161,12 +166,12 @@ def answer_lead_queries(queries: DataFrame, enriched: DataFrame) -> DataFrame:
     """
     accepted = queries.filter(F.col("reject_reason").isNull()).select("seq", "email", "limit")
     order = lead_order()
-    everyone = ranked(enriched, order, PAGE_MAX).select("rank", "id")
+    everyone = ranked(requests, order, PAGE_MAX).select("rank", "id")
     open_requests = (accepted.filter(F.col("email").isNull())
                      .crossJoin(F.broadcast(everyone))
                      .filter(F.col("rank") <= F.col("limit")))
     wanted = accepted.filter(F.col("email").isNotNull()).select("email").distinct()
-    keyed = enriched.withColumn("email", email_key(F.col("email")))
+    keyed = requests.withColumn("email", email_key(F.col("email")))
     per_email = ranked(keyed.join(wanted, "email", "left_semi"), order, PAGE_MAX,
                        partition=["email"]).select("email", "rank", "id")
     by_email = (accepted.filter(F.col("email").isNotNull()).join(per_email, "email")

@@ -34,9 +34,11 @@ def enrich_listings(listings: DataFrame, agencies: DataFrame, media: DataFrame,
     """One row per listing with agency name and region, primary image url
     ('' if none) and the five demand metrics (0 when the listing has none).
 
-    Three left joins: the listing count is kept.
+    Three left joins: the listing count is kept, and so is the ``rank`` of
+    listings that were ranked before.
     """
-    lst = listings.select(*LISTING_COLUMNS, F.col("agency_id").alias("_agency_id"))
+    rank = [c for c in listings.columns if c == "rank"]
+    lst = listings.select(*rank, *LISTING_COLUMNS, F.col("agency_id").alias("_agency_id"))
     ag = agencies.select(F.col("id").alias("_agency_id"),
                          F.col("name").alias("agency_name"), "region")
     img = primary_media(media).withColumnRenamed("property_id", "id")
@@ -48,7 +50,7 @@ def enrich_listings(listings: DataFrame, agencies: DataFrame, media: DataFrame,
              "buyer_interest_score": F.lit(0.0), "estimated_days_on_market": F.lit(0).cast("long"),
              "estimated_rent_yield": F.lit(0.0), "district_score": F.lit(0.0)}
     return out.select(*[F.coalesce(F.col(c), fills[c]).alias(c) if c in fills else F.col(c)
-                        for c in ENRICHED_COLUMNS])
+                        for c in rank + ENRICHED_COLUMNS])
 
 
 def _text_criterion(value: str | None) -> str | None:
@@ -131,6 +133,21 @@ def search_listings(enriched: DataFrame, limit: int = PAGE_SIZE, **criteria) ->
     return page.select("rank", *ENRICHED_COLUMNS)
 
 
+def catalogue_page(listings: DataFrame, agencies: DataFrame, media: DataFrame, metrics: DataFrame,
+                   limit: int = PAGE_SIZE, **criteria) -> DataFrame:
+    """The rows of ``search_listings``, ranked before they are enriched.
+
+    Only the interest score is joined to every matching listing; agencies,
+    images and the other metrics are looked up for the page alone.
+    """
+    score = metrics.select(F.col("property_id").alias("id"), "buyer_interest_score")
+    scored = (filter_listings(listings, **criteria).join(score, "id", "left")
+              .fillna(0.0, ["buyer_interest_score"]))
+    page = ranked(scored, catalogue_order(), limit)
+    images = media.join(page.select(F.col("id").alias("property_id")), "property_id", "left_semi")
+    return enrich_listings(page, agencies, images, metrics)
+
+
 def recommended_listings(page: DataFrame, k: int = 4) -> DataFrame:
     """The first k available rows of a catalogue page, renumbered in page order."""
     avail = page.filter(F.col("status") == AVAILABLE)

@@ -35,7 +35,8 @@ def enriched_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def catalogue_page(spark: SparkSession, base: str, limit: int = L.PAGE_SIZE,
                    **criteria) -> DataFrame:
-    return L.search_listings(enriched_listings(spark, base), limit=limit, **criteria)
+    return L.catalogue_page(*read_tables(spark, base, "listings", "agencies", "listing_media",
+                                         "listing_metrics"), limit=limit, **criteria)
 
 
 # ---- listings -------------------------------------------------------------
@@ -168,7 +169,9 @@ def enriched_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def lead_page(spark: SparkSession, base: str, email: str | None = None,
               limit: int = R.PAGE_DEFAULT) -> DataFrame:
-    return R.latest_requests(enriched_requests(spark, base), email, limit)
+    requests, listings, agencies = read_tables(spark, base, "contact_requests", "listings",
+                                               "agencies")
+    return R.enrich_requests(R.latest_requests(requests, email, limit), listings, agencies)
 
 
 def enrich_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -220,7 +223,7 @@ def arbitration_queue(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_requests_per_client(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
     """The twelve newest leads of every email."""
-    return R.latest_requests_per_client(enriched_requests(spark, base), k)
+    return R.latest_requests_per_client(*read_tables(spark, base, "contact_requests"), k)
 
 
 def lead_queries(spark: SparkSession, base: str) -> DataFrame:
@@ -230,7 +233,8 @@ def lead_queries(spark: SparkSession, base: str) -> DataFrame:
 
 def answer_lead_queries(spark: SparkSession, base: str) -> DataFrame:
     """The lead page of every accepted lead-list request."""
-    return R.answer_lead_queries(lead_queries(spark, base), enriched_requests(spark, base))
+    return R.answer_lead_queries(lead_queries(spark, base),
+                                 *read_tables(spark, base, "contact_requests"))
 
 
 # ---- accounts -------------------------------------------------------------
