@@ -62,6 +62,29 @@ def test_near_copies_equal_all_pairs(texts, size, similarity):
     assert got == {d: (len(s), label[d]) for d, s in sets.items()}
 
 
+def test_near_copies_among_texts_that_quote_the_same_passages(spark):
+    # Made-up texts: a third of each is a passage that many quote, and every fourth text is an edited copy.
+    random, rows = np.random.default_rng(5), []
+    quotes = [[f"q{n}w{i}" for i in range(60)] for n in range(3)]
+    for doc in range(120):
+        if doc % 4 == 3:
+            words = list(rows[doc - 1 - doc % 3])
+            for at in random.integers(0, len(words), doc % 7):
+                words[at] = f"new{doc}"
+        else:
+            words = [f"w{x}" for x in random.integers(0, 5000, random.integers(60, 180))] + quotes[doc % 3]
+        rows.append(words)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in rows]
+    label = list(range(len(rows)))
+    pairs = [(a, b) for a, b in combinations(label, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in rows:
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    texts = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in similar_texts(texts, shingle=5, similarity=80).collect()}
+    assert len(pairs) > 10 and got == dict(enumerate(label))
+
+
 def test_pieces_equal_the_library_and_decode_back(texts):
     import sentencepiece
 
