@@ -30,3 +30,11 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_price_bound_reaches_the_scan(spark, data_root):
     text = plan_text(jobs.filter_listings(spark, f"{data_root}/sf0.001"))
     assert "LessThanOrEqual(price,650000)" in text
+
+
+@pytest.mark.parametrize("job, joins", [(jobs.latest_requests, 0), (jobs.search_listings, 1)])
+def test_labels_are_joined_to_the_page_only(spark, data_root, job, joins):
+    """Below the cut to one page stands no join, or only that with the interest score."""
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("GlobalLimit")
+    assert "Join" in above and below.partition("Relation")[0].count("Join") == joins
