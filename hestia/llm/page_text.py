@@ -1,11 +1,12 @@
 """Main text of web pages with the help of a style tree of each site.
 
 The pages of a host are merged: every branch of their element trees (tags and
-classes from the body down) gets an importance from the entropy of its
-contents over all pages that have it. Menus and notices say the same
-everywhere and score low; articles differ. A page's text is its article, or,
-where none is marked, what remains after boilerplate elements and
-low-importance branches are cut off.
+classes from the body down, at any depth) gets an importance from the entropy
+of its contents over all pages that have it. Menus and notices say the same
+everywhere and score low; articles differ. A page's text is what remains after
+boilerplate elements and low-importance branches are cut off, inside articles
+as well. That an element is marked as an article is a hint only: headers in it
+belong to the text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hestia.llm.words import sliced
 
-DEPTH = 4
+LONGEST_BRANCH = 120
 LEAST_PAGES = 4
 LEAST_IMPORTANCE = 0.3
 SALTS = 64
@@ -40,14 +43,66 @@ CHROME_NAMES = frozenset((
     "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored widget").split())
 
 
-def _blocks(page: str) -> list[tuple[str, str, bool, bool]]:
-    """Blocks of text: branch, text, whether in an article, whether boilerplate by name."""
-    found, parts, stack = [], [], [("", "", False, False)]
+@dataclass
+class Tree:
+    """Elements of a page in order, each after its parent, and its blocks of text with the element that holds each."""
+
+    tags: list[str] = field(default_factory=lambda: [""])
+    parents: list[int] = field(default_factory=lambda: [0])
+    names: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
+    branches: list[str] = field(default_factory=lambda: [""])
+    blocks: list[tuple[int, str]] = field(default_factory=list)
+
+    def add(self, tag: str, parent: int, attributes: str | None) -> int:
+        """Append an element and return its place."""
+        names = frozenset(n for m in NAMES.finditer(attributes or "") for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()))
+        branch = self.branches[parent]
+        if tag not in ("html", "body"):
+            branch = f"{branch}/{'.'.join((tag, *sorted(names)))}"
+            if len(branch) > LONGEST_BRANCH:
+                branch = f"/{blake2b(branch.encode(), digest_size=12).hexdigest()}"
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.names.append(names)
+        self.branches.append(branch)
+        return len(self.tags) - 1
+
+    def totals(self, values: list[int]) -> list[int]:
+        """Per element the sum of one value for each block in or below it."""
+        total = [0] * len(self.tags)
+        for (element, _), value in zip(self.blocks, values):
+            total[element] += value
+        for element in range(len(total) - 1, 0, -1):
+            total[self.parents[element]] += total[element]
+        return total
+
+    def boilerplate(self) -> list[bool]:
+        """Whether each element is boilerplate by its tag or name, or lies in such an element."""
+        found, article = [False], [False]
+        for tag, parent, names in zip(self.tags[1:], self.parents[1:], self.names[1:]):
+            found.append(found[parent] or tag in CHROME_TAGS or (tag == "header" and not article[parent])
+                         or not CHROME_NAMES.isdisjoint(names))
+            article.append(article[parent] or tag in ("article", "main"))
+        return found
+
+    def contents(self) -> tuple[dict[str, int], int]:
+        """A hash of the texts of every branch that has any, and of those of the whole page."""
+        total = self.totals([int.from_bytes(blake2b(text.encode(), digest_size=8).digest()) for _, text in self.blocks])
+        found: dict[str, int] = {}
+        for branch, parent, value in zip(self.branches, self.parents, total):
+            if value and branch != self.branches[parent]:
+                found[branch] = found.get(branch, 0) + value
+        return {branch: value % 2**63 for branch, value in found.items()}, total[0] % 2**63
+
+
+def _tree(page: str) -> Tree:
+    """The element tree of a page."""
+    tree, parts, stack = Tree(), [], [0]
 
     def end_block() -> None:
         text = SPACE.sub(" ", "".join(parts)).strip(" ")
         if text:
-            found.append((stack[-1][1], text, stack[-1][2], stack[-1][3]))
+            tree.blocks.append((stack[-1], text))
         parts.clear()
 
     at = 0
@@ -63,8 +118,8 @@ def _blocks(page: str) -> list[tuple[str, str, bool, bool]]:
             continue
         end_block()
         if token[2]:
-            if any(tag == s[0] for s in stack):
-                while stack[-1][0] != tag:
+            if any(tag == tree.tags[e] for e in stack):
+                while tree.tags[stack[-1]] != tag:
                     stack.pop()
                 stack.pop()
             continue
@@ -72,52 +127,48 @@ def _blocks(page: str) -> list[tuple[str, str, bool, bool]]:
             continue
         closes = CLOSED_BY.get(tag, {"p"} if tag != "body" else set())
         for back in range(len(stack) - 1, 0, -1):
-            if stack[back][0] in closes:
+            if tree.tags[stack[back]] in closes:
                 del stack[back:]
                 break
-            if stack[back][0] in LIMITS:
+            if tree.tags[stack[back]] in LIMITS:
                 break
-        names = {n for m in NAMES.finditer(token[4]) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if token[4] else ()
-        _, branch, article, chrome = stack[-1]
-        if tag not in ("html", "body") and not article and branch.count("/") < DEPTH:
-            branch = f"{branch}/{'.'.join((tag, *sorted(names)))}"
-        chrome = chrome or tag in CHROME_TAGS or (tag == "header" and not article) or not CHROME_NAMES.isdisjoint(names)
-        stack.append((tag, branch, article or (tag in ("article", "main") and not chrome), chrome))
+        stack.append(tree.add(tag, stack[-1], token[4]))
     if at < len(page):
         parts.append(references.unescape(page[at:]))
     end_block()
-    return found
+    return tree
 
 
 def main_text(page: str, unimportant: frozenset[str] = frozenset()) -> str:
-    """The page's article; without one, its blocks outside boilerplate and `unimportant` branches."""
-    blocks = [b for b in _blocks(page) if not b[3]]
-    articles = [b[1] for b in blocks if b[2]]
-    low = lambda branch: any(branch == u or branch.startswith(u + "/") for u in unimportant)
-    return "\n\n".join(articles or [b[1] for b in blocks if not low(b[0])])
+    """The page's blocks outside boilerplate and `unimportant` branches."""
+    tree = _tree(page)
+    left_out = tree.boilerplate()
+    for element, (branch, parent) in enumerate(zip(tree.branches, tree.parents)):
+        left_out[element] = left_out[element] or left_out[parent] or branch in unimportant
+    return "\n\n".join(text for element, text in tree.blocks if not left_out[element])
 
 
 def branch_importance(pages: DataFrame, html: str = "html") -> DataFrame:
     """Importance of every branch of every host: site, branch, pages, importance.
 
     It is the entropy of the branch's contents over the pages that have it,
-    from 0 (always the same) to 1 (always new).
+    from 0 (always the same) to 1 (always new). Copies of a page say nothing about
+    what is boilerplate: contents that stand in copies of one page only count once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for site, page in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist()):
-                contents: dict[str, list[str]] = {}
-                for branch, text, _, _ in _blocks(page or ""):
-                    while branch:
-                        contents.setdefault(branch, []).append(text)
-                        branch = branch.rpartition("/")[0]
-                rows += [(site, branch, "\n".join(texts)) for branch, texts in contents.items()]
-            sites, branches, texts = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (sites, branches, texts)], names=["site", "branch", "content"])
-
-    counted = (pages.select("site", F.col(html).alias("html")).mapInArrow(run, "site string, branch string, content string")
-               .groupBy("site", "branch", F.xxhash64("content").alias("content")).count())
+                contents, whole = _tree(page or "").contents()
+                rows += [(site, branch, content, whole) for branch, content in contents.items()]
+            sites, branches, contents, wholes = zip(*rows) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sites, pa.string()), pa.array(branches, pa.string()), pa.array(contents, pa.int64()), pa.array(wholes, pa.int64())],
+                names=["site", "branch", "content", "page"])
+
+    counted = (pages.select("site", F.col(html).alias("html")).mapInArrow(run, "site string, branch string, content long, page long")
+               .groupBy("site", "branch", "content")
+               .agg(F.when(F.min("page") == F.max("page"), 1).otherwise(F.count("*")).alias("count")))
     spread = F.log(F.sum("count")) - F.sum(F.col("count") * F.log("count")) / F.sum("count")
     return counted.groupBy("site", "branch").agg(
         F.sum("count").alias("pages"), F.coalesce(F.try_divide(spread, F.log(F.sum("count").cast("double"))), F.lit(1.0)).alias("importance"))

@@ -12,7 +12,7 @@ import pytest
 
 from hestia.llm import queries
 from hestia.llm.mixing import mix, repeated
-from hestia.llm.page_text import main_text
+from hestia.llm.page_text import extract_text, main_text
 from hestia.llm.personal_data import BASE, find_personal_data, mask_personal_data
 from hestia.llm.piece_encoding import decode_ids, encode_texts, read_model
 from hestia.llm.quality_rules import text_statistics
@@ -145,6 +145,19 @@ def test_page_text_leaves_boilerplate_out():
     assert main_text("<div>x</div><div class=a>y</div>", frozenset({"/div.a"})) == "x" and main_text("") == ""
 
 
+def test_page_text_follows_the_style_tree_of_the_site(spark):
+    # Made-up pages: the body lies outside the teaser cards, a notice deep inside the article; some pages are stored twice.
+    wrap = lambda x: "<div><div><div><div><div>" + x + "</div></div></div></div></div>"
+    notice = wrap("<div class=legal>All rights reserved</div>")
+    pages = [(f"http://a.example/{i}", f"<div class=text>Body {i}</div><article class=card>Teaser {i}</article>") for i in range(6)]
+    pages += [(f"http://b.example/{i}", f"<article>{wrap(f'<p>Story {i}</p>')}{notice}</article>") for i in range(6)]
+    pages += [(f"http://c.example/{i}", "<article><p>One story</p></article>") for i in range(6)]
+    got = {r["url"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert all(got[f"http://a.example/{i}"] == f"Body {i}\n\nTeaser {i}" for i in range(6))
+    assert all(got[f"http://b.example/{i}"] == f"Story {i}" for i in range(6))
+    assert all(got[f"http://c.example/{i}"] == "One story" for i in range(6))
+
+
 def test_learned_verdicts_on_labelled_documents(spark, data_root):
     base = f"{data_root}/sf0.1"
     labels = {r["doc_id"]: r for r in spark.read.parquet(f"{base}/labels.parquet").collect()}
