@@ -37,7 +37,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LIMITS = frozenset("article aside body div footer header main nav ol section table ul".split())
-CHROME_TAGS = frozenset("aside button dialog footer form head menu nav".split())
+ARTICLE_SHARE = 0.1
+CHROME_TAGS = frozenset("aside button dialog footer head menu nav".split())
 CHROME_NAMES = frozenset((
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored widget").split())
@@ -77,12 +78,31 @@ class Tree:
         return total
 
     def boilerplate(self) -> list[bool]:
-        """Whether each element is boilerplate by its tag or name, or lies in such an element."""
+        """Whether each element is boilerplate by its tag or name, or lies in such an element.
+
+        Names such as `has-ads` also stand on elements around the whole page. So
+        neither they nor a form count on html, body or what holds the largest
+        article or most of the text; there only the importance of the branch does.
+        Next to an article, an element with text of its own only is around nothing.
+        """
         found, article = [False], [False]
-        for tag, parent, names in zip(self.tags[1:], self.parents[1:], self.names[1:]):
-            found.append(found[parent] or tag in CHROME_TAGS or (tag == "header" and not article[parent])
-                         or not CHROME_NAMES.isdisjoint(names))
+        for tag, parent in zip(self.tags[1:], self.parents[1:]):
+            found.append(found[parent] or tag in CHROME_TAGS or (tag == "header" and not article[parent]))
             article.append(article[parent] or tag in ("article", "main"))
+        size = self.totals([0 if found[element] else len(text) for element, text in self.blocks])
+        element = max((e for e, tag in enumerate(self.tags) if tag in ("article", "main")), key=size.__getitem__, default=0)
+        around, own = {0}, [0] * len(found)
+        for holder, text in self.blocks:
+            own[holder] += len(text)
+        if marked := element > 0 and size[element] >= ARTICLE_SHARE * size[0]:
+            while element:
+                around.add(element)
+                element = self.parents[element]
+        for element in range(1, len(found)):
+            named = self.tags[element] == "form" or not CHROME_NAMES.isdisjoint(self.names[element])
+            spared = self.tags[element] in ("html", "body") or element in around or (
+                2 * size[element] > size[0] and not (marked and 2 * own[element] > size[element]))
+            found[element] = found[element] or found[self.parents[element]] or (named and not spared)
         return found
 
     def contents(self) -> tuple[dict[str, int], int]:

@@ -145,6 +145,15 @@ def test_page_text_leaves_boilerplate_out():
     assert main_text("<div>x</div><div class=a>y</div>", frozenset({"/div.a"})) == "x" and main_text("") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html class=has-ads><body class='no-sidebar'><article>Story</article><div class=ads>Buy</div></body></html>",
+    "<div class='layout sidebar-right'><div class='content has-ads'><article>Story</article></div><div class=sidebar>Top</div></div>",
+    "<form><div class='content has-ads'><p>Story</p></div><div class=menu>Go</div></form>",
+    "<div class=ad>Buy this and that</div><article>Story</article>"])
+def test_page_text_keeps_what_stands_in_an_element_around_the_page(page):
+    assert main_text(page) == "Story"
+
+
 def test_page_text_follows_the_style_tree_of_the_site(spark):
     # Made-up pages: the body lies outside the teaser cards, a notice deep inside the article; some pages are stored twice.
     wrap = lambda x: "<div><div><div><div><div>" + x + "</div></div></div></div></div>"
