@@ -106,6 +106,20 @@ def test_personal_data_is_found_and_masked(texts):
     assert masked[4] is None and masked[1] == PASSAGE
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up sentences around published example numbers; ZZ is no country, its check digits are computed.
+    odd = next(f"ZZ{n:02}12345678901234" for n in range(2, 99) if int(f"123456789012343535{n:02}") % 97 == 1)
+    cases = [("DE89370400440532013000 BIC COBADEFFXXX", ["DE89370400440532013000"]),
+             ("pay DE89 3704 0044 0532 0130 00 250 EUR", ["DE89 3704 0044 0532 0130 00"]),
+             ("DE11 2222 GB82 WEST 1234 5698 7654 32 AND BE68 5390 0754 7034", ["GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034"]),
+             ("DE88370400440532013000", []), (f"part {odd}", []), (f"account {odd}", [odd])]
+    texts = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    for row in find_personal_data(texts).collect():
+        spans = [s for s in row["spans"] if s["kind"] == "iban"]
+        assert [s["value"] for s in spans] == cases[row["doc_id"]][1]
+        assert all(row["text"][s["start"] : s["end"]] == s["value"] for s in spans)
+
+
 def test_mix_reaches_targets(texts):
     rows = mix(texts, [1, 2]).collect()
     for source in (None, "s"):
