@@ -138,7 +138,7 @@ def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", shin
     has none and is linked with nothing. component_id is the smallest id that
     can be reached by links. Null ids count as larger than all others.
     """
-    documents = texts.select(F.coalesce(F.col(id), F.lit(LAST)).alias("document"), F.col(text).alias("text"))
+    documents = texts.select(F.coalesce(F.col(id), F.lit(LAST)).alias("document"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,12 +154,14 @@ def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", shin
                 order = np.argsort(owner, kind="stable")
                 cut = np.append(0, np.cumsum(np.bincount(owner, minlength=part.num_rows))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("document"), pa.array(np.diff(offsets)), pa.array(key.view(np.int64)), pa.array(need),
+                    [part.column("document"), part.column("text_key"), pa.array(np.diff(offsets)), pa.array(key.view(np.int64)), pa.array(need),
                      pa.ListArray.from_arrays(pa.array(cut), pa.array(marks[order].view(np.int64)))],
-                    names=["document", "size", "key", "need", "marks"])
+                    names=["document", "text_key", "size", "key", "need", "marks"])
 
-    sets = checkpointed(documents.mapInArrow(describe, "document long, size long, key long, need long, marks array<long>"))
-    distinct = sets.where("size > 0").groupBy("key").agg(F.min("document").alias("first"), F.first("size").alias("size"), F.first("need").alias("need"))
+    sets = checkpointed(documents.mapInArrow(describe, "document long, text_key long, size long, key long, need long, marks array<long>"))
+    # Ids may be missing or repeated, so a set's text is known by its id and hash together.
+    distinct = sets.where("size > 0").groupBy("key").agg(
+        F.min("document").alias("first"), F.min_by("text_key", "document").alias("first_text"), F.first("size").alias("size"), F.first("need").alias("need"))
     # Dealt out by signature once, for the count and for the join with it.
     marks = sets.select("key", F.explode("marks").alias("mark")).where("mark is not null and key is not null").repartition("mark").distinct()
     common = marks.groupBy(F.col("mark").alias("found")).agg(F.count("*").alias("sets")).where("sets > 1")
@@ -170,8 +172,8 @@ def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", shin
             .select("key", F.explode(rare["mark"]).alias("mark")).repartition("mark"))
     heads = kept.groupBy(F.col("mark").alias("found")).agg(F.min("key").alias("u"))
     families = components(kept.join(heads, F.col("mark") == F.col("found")).select("u", F.col("key").alias("v")))
-    members = families.join(distinct, F.col("node") == F.col("key")).select("key", F.col("component").alias("family"), "first", "size")
-    own = documents.join(members, F.col("document") == F.col("first")).dropDuplicates(["key"]).select("key", "family", "size", "text")
+    members = families.join(distinct, F.col("node") == F.col("key")).select("key", F.col("component").alias("family"), "first", "first_text", "size")
+    own = documents.join(members, (F.col("document") == F.col("first")) & (F.col("text_key") == F.col("first_text"))).dropDuplicates(["key"]).select("key", "family", "size", "text")
     own = checkpointed(own)
     pivots = own.where("key = family").select(F.col("key").alias("pivot"), F.col("text").alias("pivot_text"))
 

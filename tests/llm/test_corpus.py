@@ -85,6 +85,14 @@ def test_near_copies_among_texts_that_quote_the_same_passages(spark):
     assert len(pairs) > 10 and got == dict(enumerate(label))
 
 
+def test_near_copies_without_or_with_repeated_ids_are_compared_by_their_own_text(spark):
+    # Made-up texts: ten pairs of near copies; one of each pair shares its id, or the lack of one, with others.
+    pairs = [[f"t{n}w{i}" for i in range(100)] for n in range(10)]
+    rows = [(n, " ".join(w)) for n, w in enumerate(pairs)] + [(None if n % 2 else 50, " ".join(w[:-1] + ["new"])) for n, w in enumerate(pairs)]
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r["component_id"] for r in got) == sorted([*range(10)] * 2)
+
+
 def test_pieces_equal_the_library_and_decode_back(texts):
     import sentencepiece
 
