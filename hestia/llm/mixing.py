@@ -72,7 +72,7 @@ def mix(texts: DataFrame, weights: list[int], key: str = "doc_id", text: str = "
     """Add size, source_size, target and taken to each text of column `source`.
 
     `taken` counts the words that the mix takes of a text, repeats included,
-    at most three times its size: a source's blocks are as many as its slots.
+    at most three times its size; those of a source add up to its rounded target.
     The shuffle depends on key and text alone,
     so a rerun takes the same words. Null sources form one source, a null text
     has size 0, and equal rows are laid side by side.
@@ -85,10 +85,8 @@ def mix(texts: DataFrame, weights: list[int], key: str = "doc_id", text: str = "
     before = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     starts = lanes.select(F.col("source").alias("of"), F.col("lane").alias("in"),
                           F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    turns = schedule(targets).groupBy(F.col("source").alias("by")).agg(F.sum("words").alias("slotted"))
-    ends = targets.join(turns, F.col("by").eqNullSafe(F.col("source")), "left").select(
-        F.col("source").alias("from"), "source_size", "target",
-        F.least(F.coalesce("slotted", F.lit(0)), F.col("source_size") * MOST_REPEATS).alias("words"))
+    ends = targets.select(F.col("source").alias("from"), "source_size", "target",
+                          F.least(F.round("target").cast("long"), F.col("source_size") * MOST_REPEATS).alias("words"))
     plan = starts.join(ends, F.col("of").eqNullSafe(F.col("from")))
     inside = Window.partitionBy("source", "lane").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
     begin = F.col("start") + F.col("within")

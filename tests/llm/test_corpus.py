@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hestia.llm import queries
+from hestia.llm import mixing, queries
 from hestia.llm.mixing import mix, repeated
 from hestia.llm.page_text import extract_text, main_text
 from hestia.llm.personal_data import BASE, find_personal_data, mask_personal_data
@@ -138,6 +138,16 @@ def test_mix_reaches_targets(texts):
     assert words == sum(r["taken"] for r in rows)
 
 
+def test_mix_reaches_small_targets(spark, monkeypatch):
+    # With few slots, as in a very large input, the smallest source's target is far below one slot.
+    monkeypatch.setattr(mixing, "SLOTS", 64)
+    rows = [(i, "abc"[i % 3], "w " * 20) for i in range(1500)] + [(2000, "d", "five words are in here")]
+    texts = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mix(texts, [1, 2, 3])
+    for row in mixed.groupBy("source", "target").agg({"taken": "sum"}).collect():
+        assert abs(row["sum(taken)"] - row["target"]) <= 1 and row["sum(taken)"] > 0
+
+
 def test_text_statistics_equal_brute_force(texts):
     for row in text_statistics(texts).collect():
         words = WORD.findall(row["text"] or "")
