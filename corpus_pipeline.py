@@ -48,14 +48,15 @@ def mask_people(spark: SparkSession, documents: DataFrame, base: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, base: str) -> DataFrame:
-    """Documents as often as the mix of sources, weighted 1, 2 and 3 in turn, takes them."""
-    return repeated(mix(documents.select(*COLUMNS), [1, 2, 3])).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    """Documents as often as the mix of sources, weighted 1, 2 and 3 in turn, takes them, in the order of the mix."""
+    mixed = repeated(mix(documents.select(*COLUMNS), [1, 2, 3])).withColumn("n_chars", F.length("text").cast("long"))
+    return mixed.select(*COLUMNS, "slot").orderBy("slot")
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, base: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit numbers."""
+    """Token ids of every document, as little-endian unsigned 32-bit numbers, with its slot in the mix."""
     model = read_model(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    return encode_texts(documents.select("doc_id", "source", "text"), model).select("doc_id", "source", "n_tokens", "ids")
+    return encode_texts(documents.select("doc_id", "source", "text", "slot"), model).select("doc_id", "source", "n_tokens", "ids", "slot")
 
 
 STAGES = [

@@ -138,14 +138,19 @@ def test_mix_reaches_targets(texts):
     assert words == sum(r["taken"] for r in rows)
 
 
-def test_mix_reaches_small_targets(spark, monkeypatch):
+def test_mix_reaches_small_targets_and_follows_the_weights_in_order(spark, monkeypatch):
     # With few slots, as in a very large input, the smallest source's target is far below one slot.
     monkeypatch.setattr(mixing, "SLOTS", 64)
+    monkeypatch.setattr(mixing, "LANE_SLOTS", 8)
     rows = [(i, "abc"[i % 3], "w " * 20) for i in range(1500)] + [(2000, "d", "five words are in here")]
     texts = spark.createDataFrame(rows, "doc_id long, source string, text string")
     mixed = mix(texts, [1, 2, 3])
     for row in mixed.groupBy("source", "target").agg({"taken": "sum"}).collect():
         assert abs(row["sum(taken)"] - row["target"]) <= 1 and row["sum(taken)"] > 0
+    order = [r["source"] for r in repeated(mixed).orderBy("slot").collect()]
+    share = {s: order.count(s) / len(order) for s in "abc"}
+    for start in range(0, len(order) - 300, 100):
+        assert all(abs(order[start : start + 300].count(s) / 300 - share[s]) < 0.15 for s in "abc")
 
 
 def test_text_statistics_equal_brute_force(texts):
