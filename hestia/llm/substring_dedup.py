@@ -4,7 +4,9 @@ A passage repeats if a window of `window` words also starts in a document
 with a smaller id. Equal windows share their anchor, the word run with the
 lowest hash in them. Anchors that stand in one document only are set aside.
 Around the others the texts are cut into segments, and equal segments are kept
-once with the smallest id that holds them. Each shard of segments gets an
+once with the smallest id that holds them. Around an anchor that very many
+texts hold, segments are cut into single windows, so that equal windows still
+meet and the others spread over all shards. Each shard of segments gets an
 FM-index, through which its segments are streamed: matching statistics tell
 which windows stand there elsewhere, and their rows who holds them first.
 """
@@ -22,6 +24,7 @@ from hestia.llm.fm_index import CONTEXT, FmIndex
 from hestia.llm.words import Words, mix, runs_of, sliced, words_of
 ANCHOR_WORDS = 6
 SHARD_TEXT = 16 << 20
+OFTEN = 1000
 LAST = 2**63 - 1
 
 
@@ -65,8 +68,9 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
 
     # Dealt out by anchor once, for the count and for the join with it.
     anchors = documents.select("document", "text").mapInArrow(list_anchors, "document long, anchor long").repartition("anchor")
-    shared = anchors.groupBy(F.col("anchor").alias("found")).agg(F.min("document").alias("a"), F.max("document").alias("b")).where("a < b")
-    shared = anchors.join(shared, F.col("anchor") == F.col("found")).groupBy(F.col("document").alias("of")).agg(F.collect_set("anchor").alias("shared"))
+    shared = anchors.groupBy(F.col("anchor").alias("found")).agg(F.min("document").alias("a"), F.max("document").alias("b"), F.count("*").alias("times")).where("a < b")
+    shared = anchors.join(shared, F.col("anchor") == F.col("found")).groupBy(F.col("document").alias("of")).agg(
+        F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("times") > OFTEN, F.col("anchor"))).alias("often"))
 
     def list_segments(batches):
         for part, words in _rows(batches):
@@ -74,12 +78,21 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
             start, anchor = _anchors(words, hashes, window)
             owner = words.text[start]
             head = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))[: len(anchor)])
-            column = part.column("shared")
-            wanted, offsets = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False)))
             salt = mix(np.arange(1, part.num_rows + 1, dtype=np.uint64))
-            held = np.isin(anchor[head] ^ salt[owner[head]], wanted ^ np.repeat(salt, np.diff(offsets)))
-            count = np.diff(np.append(head, len(anchor)))[held]
-            head = head[held]
+
+            def listed(name: str) -> np.ndarray:
+                column = part.column(name)
+                wanted = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+                return np.isin(anchor[head] ^ salt[owner[head]], wanted ^ np.repeat(salt, column.value_lengths().to_numpy(zero_copy_only=False)))
+
+            held, often = listed("shared"), listed("often")
+            count, often = np.diff(np.append(head, len(anchor)))[held], often[held]
+            parts = np.where(often, count, 1)
+            head = np.repeat(head[held], parts) + np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            count, often = np.repeat(np.where(often, 1, count), parts), np.repeat(often, parts)
+            dealt_by = anchor[head]
+            if often.any():
+                dealt_by[often] ^= runs_of(hashes, window)[start[head[often]]]
             first, size = start[head], count + window - 1
             ends = np.append(0, np.cumsum(size))
             symbols = hashes[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)].astype("<u4")
@@ -87,9 +100,9 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
             rows = pa.array(owner[head])
             yield pa.RecordBatch.from_arrays(
                 [part.column("document").take(rows), part.column("text_key").take(rows), pa.array((first - words.first[owner[head]]).astype(np.int32)),
-                 pa.array(anchor[head].view(np.int64)), cells], names=["document", "text_key", "start", "anchor", "words"])
+                 pa.array(dealt_by.view(np.int64)), cells], names=["document", "text_key", "start", "anchor", "words"])
 
-    segments = (documents.join(shared, F.col("document") == F.col("of")).select("document", "text_key", "text", "shared")
+    segments = (documents.join(shared, F.col("document") == F.col("of")).select("document", "text_key", "text", "shared", "often")
                 .mapInArrow(list_segments, "document long, text_key long, start int, anchor long, words binary")
                 .withColumn("segment", F.xxhash64("anchor", "words")))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hestia.llm import mixing, queries
+from hestia.llm import mixing, queries, substring_dedup
 from hestia.llm.mixing import mix, repeated
 from hestia.llm.page_text import extract_text, main_text
 from hestia.llm.personal_data import BASE, find_personal_data, mask_personal_data
@@ -47,6 +47,21 @@ def test_repeated_passages_equal_brute_force(texts):
     assert {r[0]: tuple(r[1:]) for r in remove_repeats(texts).collect()} == want
 
 
+def test_a_passage_in_very_many_texts_is_spread_over_the_indexes(spark, monkeypatch):
+    class SmallIndex(substring_dedup.FmIndex):
+        def __init__(self, symbols):
+            assert len(symbols) < 4000
+            super().__init__(symbols)
+
+    monkeypatch.setattr(substring_dedup, "FmIndex", SmallIndex)
+    monkeypatch.setattr(substring_dedup, "SHARD_TEXT", 1024)
+    monkeypatch.setattr(substring_dedup, "OFTEN", 50, raising=False)
+    own = lambda doc, side: " ".join(f"{side}{doc}w{i}" for i in range(8))
+    rows = [(doc, f"{own(doc, 'a')} {' '.join(PASSAGE.split()[:14])} {own(doc, 'b')}") for doc in range(400)]
+    got = {r["doc_id"]: (r["n_removed"], r["kept"]) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {doc: (14, f"{own(doc, 'a')} {own(doc, 'b')}") if doc else (0, text) for doc, text in rows}
+
+
 @pytest.mark.parametrize("size, similarity", [(3, 90), (5, 80)])
 def test_near_copies_equal_all_pairs(texts, size, similarity):
     sets = {}
