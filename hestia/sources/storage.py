@@ -75,3 +75,14 @@ def checkpointed(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, job: str):
+    """df written as Parquet to a new folder of the job and read back.
+
+    Cuts the lineage as `checkpointed` does; later steps read only the columns
+    that they need.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
