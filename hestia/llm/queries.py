@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hestia.llm.lexical_search import rank_texts
+from hestia.llm.line_dedup import drop_common_lines
 from hestia.llm.mixing import mix
 from hestia.llm.page_text import extract_text
 from hestia.llm.personal_data import BASE, find_personal_data
@@ -17,6 +19,7 @@ from hestia.llm.set_join import similar_texts
 from hestia.llm.substring_dedup import remove_repeats
 from hestia.llm.top_k import nearest
 from hestia.llm.toxicity import learn_examples, score_texts
+from hestia.llm.whitening import whiten
 
 
 def _read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -103,3 +106,19 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90% alike."""
     return similar_texts(_read(spark, base, "documents"))
+
+
+def ranked_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The fifty documents that score highest for each benchmark item, to find leaked test items."""
+    return rank_texts(_read(spark, base, "documents"), _read(spark, base, "benchmark"), 50)
+
+
+def common_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines of every document are boilerplate shared by five documents or more, and a digest of the rest."""
+    return drop_common_lines(_read(spark, base, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding along the four leading principal components, scaled to variance 1."""
+    return whiten(_read(spark, base, "embeddings"))

@@ -101,11 +101,14 @@ class Words:
         return mix((sums[1::2] - sums[::2]) * _INVERSE[self.starts % CHUNK] * blocks[self.starts // CHUNK])
 
 
-def words_of(column: pa.Array) -> Words:
-    """The words of every text of the column; a null text has none."""
+def words_of(column: pa.Array, separator: np.ndarray = SEPARATOR) -> Words:
+    """The words of every text of the column; a null text has none.
+
+    `separator` tells of each of the 256 bytes whether it parts words.
+    """
     data, offsets = text_bytes(column)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SEPARATOR[data]
+    inside[:-1] = ~separator[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
     before[offsets] = False
