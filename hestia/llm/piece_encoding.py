@@ -27,8 +27,8 @@ SPACE = 0x2581
 NONE = np.int64(2**62)
 CHARACTER = 1 << 24
 LONGEST = 256
-REMEMBERED = 400_000
-SLICE_BYTES = 4 << 20
+REMEMBERED = 1 << 21
+SLICE_BYTES = 1 << 20
 _POWER = _powers(0x9E3779B97F4A7C15 | 3, 1 << 16)
 
 
@@ -214,7 +214,7 @@ class Vocabulary:
         begins, lengths = begins[unit], lengths[unit]
         flat = ids[_ranges(begins, lengths)]
         ends = np.append(0, np.cumsum(lengths))[np.searchsorted(starts, at)]
-        if len(seen) > REMEMBERED:
+        if 3 * len(seen) + len(ids) > REMEMBERED:
             self.forget()
         marks = np.column_stack([ends[:-1], ends[1:]]).ravel()
         flat = np.insert(flat, marks, np.tile([self.begin, self.end], len(at) - 1))
@@ -265,14 +265,27 @@ def read_model(path: str) -> _Model:
         return _Model(file.read())
 
 
-def encode_texts(texts: DataFrame, model: _Model, text: str = "text") -> DataFrame:
+def _spelt(ids: np.ndarray, model: _Model) -> str:
+    """The text that ids spell, without the space put before the first piece."""
+    spelt = model.vocabulary.surface.take(pa.array(ids))
+    start, end = np.frombuffer(spelt.buffers()[1], np.int64)[[0, len(ids)]] if len(ids) else (0, 0)
+    found = spelt.buffers()[2].slice(start, end - start).to_pybytes() if end > start else b""
+    return found.removeprefix(b" ").decode(errors="replace")
+
+
+def encode_texts(texts: DataFrame, model: _Model, text: str = "text", decoded: str | None = None) -> DataFrame:
     """Add `ids` (binary, little-endian unsigned 32-bit) and `n_tokens` to every row.
 
     Ids equal those of the SentencePiece library with begin and end ids. A
-    null or empty text gives just these two. Other columns stay as they are,
-    except that former `ids` and `n_tokens` are replaced.
+    null or empty text gives just these two. `decoded` names a column for the text
+    that the ids spell, as `decode_ids` gives it; it may be the text column itself.
+    Other columns stay as they are, except that former `ids` and `n_tokens` are
+    replaced. An empty table stays empty. Texts are encoded in slices of about a
+    megabyte; a longer text is a slice of its own.
     """
-    texts = texts.drop("ids", "n_tokens")
+    texts = texts.drop("ids", "n_tokens", *([decoded] if decoded not in (None, text) else []))
+    kept = [f for f in texts.schema.fields if f.name != decoded]
+    added = [T.StructField(decoded, T.StringType())] if decoded else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,9 +293,11 @@ def encode_texts(texts: DataFrame, model: _Model, text: str = "text") -> DataFra
                 ids, offsets = model.vocabulary.encode(part.column(text))
                 packed = pa.Array.from_buffers(pa.large_binary(), len(part), [
                     None, pa.py_buffer(offsets.astype(np.int64) * 4), pa.py_buffer(ids)]).cast(pa.binary())
-                yield part.append_column("ids", packed)
+                again = [pa.array([_spelt(ids[a:b], model) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *again, packed],
+                                                 names=[f.name for f in (*kept, *added)] + ["ids"])
 
-    schema = T.StructType([*texts.schema.fields, T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([*kept, *added, T.StructField("ids", T.BinaryType())])
     return texts.mapInArrow(run, schema).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
@@ -291,20 +306,16 @@ def decode_ids(encoded: DataFrame, model: _Model, to: str = "decoded") -> DataFr
 
     Begin and end ids spell nothing and the space put before the first piece
     is taken away. Bytes that are no UTF-8 become U+FFFD. Null ids give an
-    empty text.
+    empty text. An empty table stays empty.
     """
     encoded = encoded.drop(to)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for row in batch.column("ids"):
-                ids = np.frombuffer(row.as_buffer() or b"", "<u4") if row.is_valid else np.zeros(0, "<u4")
-                spelt = model.vocabulary.surface.take(pa.array(ids))
-                start, end = np.frombuffer(spelt.buffers()[1], np.int64)[[0, len(ids)]] if len(ids) else (0, 0)
-                found = spelt.buffers()[2].slice(start, end - start).to_pybytes() if end > start else b""
-                texts.append(found.removeprefix(b" ").decode(errors="replace"))
-            yield batch.append_column(to, pa.array(texts, pa.string()))
+            for part in sliced(batch, "ids", SLICE_BYTES):
+                texts = [_spelt(np.frombuffer(row.as_buffer() or b"", "<u4") if row.is_valid else np.zeros(0, "<u4"), model)
+                         for row in part.column("ids")]
+                yield part.append_column(to, pa.array(texts, pa.string()))
 
     schema = T.StructType([*encoded.schema.fields, T.StructField(to, T.StringType())])
     return encoded.mapInArrow(run, schema)

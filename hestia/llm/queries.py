@@ -12,7 +12,7 @@ from hestia.llm.line_dedup import drop_common_lines
 from hestia.llm.mixing import mix
 from hestia.llm.page_text import extract_text
 from hestia.llm.personal_data import BASE, find_personal_data
-from hestia.llm.piece_encoding import decode_ids, encode_texts, read_model
+from hestia.llm.piece_encoding import encode_texts, read_model
 from hestia.llm.quality_grade import GradeModel, fit_grades, grade_texts
 from hestia.llm.quality_rules import MOST_ROWS, first_rule, learn_rules, text_statistics
 from hestia.llm.set_join import similar_texts
@@ -35,9 +35,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def token_digests(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
     """Token count, digest of the ids and of the decoded text of every document."""
     model = read_model(f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    encoded = encode_texts(_read(spark, base, "documents").select("doc_id", "text"), model).drop("text")
-    return decode_ids(encoded, model).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_texts(_read(spark, base, "documents").select("doc_id", "text"), model, decoded="text").select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def personal_data(spark: SparkSession, base: str) -> DataFrame:

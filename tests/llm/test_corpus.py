@@ -117,6 +117,10 @@ def test_pieces_equal_the_library_and_decode_back(texts):
         ids = library.encode(row["text"] or "", add_bos=True, add_eos=True)
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids and row["n_tokens"] == len(ids)
         assert row["decoded"] == library.decode(ids)
+    for to in ("text", "size", "new"):
+        rows = encode_texts(texts, model, decoded=to).collect()
+        assert sorted(r[to] for r in rows) == sorted(library.decode(library.encode(text or "")) for _, text in TEXTS)
+    assert encode_texts(texts.where("doc_id < 0"), model, decoded="text").collect() == []
 
 
 def test_personal_data_is_found_and_masked(texts):
