@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
+_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -81,8 +82,17 @@ def stored(df, job: str):
     """df written as Parquet to a new folder of the job and read back.
 
     Cuts the lineage as `checkpointed` does; later steps read only the columns
-    that they need.
+    that they need. Spark drops the shuffle files of the write when it ends, so
+    the steps of a long job don't pile up on the executors' disks.
     """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, job)
+    before = spark.conf.get(_RELEASE, None)
+    spark.conf.set(_RELEASE, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_RELEASE)
+        else:
+            spark.conf.set(_RELEASE, before)
+    return spark.read.schema(df.schema).parquet(path)
