@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from hestia.llm.fm_index import CONTEXT, FmIndex
 from hestia.llm.words import Words, mix, runs_of, sliced, words_of
+from hestia.sources.storage import stored
+
 ANCHOR_WORDS = 6
 SHARD_TEXT = 16 << 20
 OFTEN = 1000
@@ -52,11 +54,13 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
     single spaces. All windows are judged on the input. A null text has no
     words; a null id counts as larger than all others. Rows with the same id are
     one document when others are compared with it, and never repeat each other.
+    An empty table gives no rows; other columns are ignored, whatever their names.
+    A task holds one whole text at a time at least.
     """
     if window > CONTEXT:
         raise ValueError(f"a window has at most {CONTEXT} words")
-    documents = texts.select(F.coalesce(F.col(id), F.lit(LAST)).alias("document"), F.xxhash64(text).alias("text_key"),
-                             F.col(text).alias("text"))
+    # Rows are told apart by `owner`, so that those with the same id, or without one, don't meet each other's texts.
+    documents = texts.select(F.xxhash64(id, text).alias("owner"), F.coalesce(F.col(id), F.lit(LAST)).alias("document"), F.col(text).alias("text"))
 
     def list_anchors(batches):
         for part, words in _rows(batches):
@@ -64,13 +68,14 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
             owner = words.text[start]
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))[: len(anchor)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("document").take(pa.array(owner[new])), pa.array(anchor[new].view(np.int64))], names=["document", "anchor"])
+                [part.column("owner").take(pa.array(owner[new])), pa.array(anchor[new].view(np.int64))], names=["owner", "anchor"])
 
     # Dealt out by anchor once, for the count and for the join with it.
-    anchors = documents.select("document", "text").mapInArrow(list_anchors, "document long, anchor long").repartition("anchor")
-    shared = anchors.groupBy(F.col("anchor").alias("found")).agg(F.min("document").alias("a"), F.max("document").alias("b"), F.count("*").alias("times")).where("a < b")
-    shared = anchors.join(shared, F.col("anchor") == F.col("found")).groupBy(F.col("document").alias("of")).agg(
-        F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("times") > OFTEN, F.col("anchor"))).alias("often"))
+    anchors = documents.select("owner", "text").mapInArrow(list_anchors, "owner long, anchor long").repartition("anchor")
+    shared = (anchors.groupBy(F.col("anchor").alias("found")).agg(F.min("owner").alias("a"), F.max("owner").alias("b"), F.count("*").alias("times"))
+              .where("a < b").select("found", (F.col("times") > OFTEN).alias("very_often")))
+    shared = stored(anchors.join(shared, F.col("anchor") == F.col("found")).groupBy(F.col("owner").alias("of")).agg(
+        F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("very_often"), F.col("anchor"))).alias("often")), "substring_dedup")
 
     def list_segments(batches):
         for part, words in _rows(batches):
@@ -99,14 +104,15 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
             cells = pa.Array.from_buffers(pa.large_binary(), len(head), [None, pa.py_buffer(ends * 4), pa.py_buffer(symbols)]).cast(pa.binary())
             rows = pa.array(owner[head])
             yield pa.RecordBatch.from_arrays(
-                [part.column("document").take(rows), part.column("text_key").take(rows), pa.array((first - words.first[owner[head]]).astype(np.int32)),
-                 pa.array(dealt_by.view(np.int64)), cells], names=["document", "text_key", "start", "anchor", "words"])
+                [part.column("document").take(rows), part.column("owner").take(rows), pa.array((first - words.first[owner[head]]).astype(np.int32)),
+                 pa.array(dealt_by.view(np.int64)), cells], names=["document", "owner", "start", "anchor", "words"])
 
-    segments = (documents.join(shared, F.col("document") == F.col("of")).select("document", "text_key", "text", "shared", "often")
-                .mapInArrow(list_segments, "document long, text_key long, start int, anchor long, words binary")
-                .withColumn("segment", F.xxhash64("anchor", "words")))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = segments.select("segment", "document", "words", F.pmod("anchor", F.lit(size // SHARD_TEXT + 1)).alias("shard")).repartition("shard")
+    segments = stored(documents.join(shared, F.col("owner") == F.col("of")).select("document", "owner", "text", "shared", "often")
+                      .mapInArrow(list_segments, "document long, owner long, start int, anchor long, words binary")
+                      .select("document", "owner", "start", F.xxhash64("anchor", "words").alias("segment"),
+                              F.pmod("anchor", F.lit(size // SHARD_TEXT + 1)).alias("shard"), "words"), "substring_dedup")
+    dealt = segments.select("segment", "document", "words", "shard").repartition("shard")
     distinct = dealt.groupBy("shard", "segment").agg(F.min("document").alias("first"), F.first("words").alias("words"))
 
     def search(table: pa.Table) -> pa.Table:
@@ -136,23 +142,17 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
         return pa.table({"found": table.column("segment"), "earliest": pa.ListArray.from_arrays(
             pa.array(np.append(0, at).astype(np.int32)), pa.array(best[place]))})
 
-    answers = distinct.groupBy("shard").applyInArrow(search, "found long, earliest array<long>")
+    answers = stored(distinct.groupBy("shard").applyInArrow(search, "found long, earliest array<long>"), "substring_dedup")
     later = F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("document"), F.col("start") + i)), lambda p: p.isNotNull())
-    repeats = (segments.select("document", "text_key", "start", "segment").join(answers, F.col("segment") == F.col("found"))
-               .select(F.col("document").alias("of"), "text_key", later.alias("places")).where(F.size("places") > 0)
-               .groupBy("of").agg(F.collect_list(F.struct("text_key", "places")).alias("repeats")))
+    repeats = (segments.select("document", "owner", "start", "segment").join(answers, F.col("segment") == F.col("found"))
+               .select(F.col("document").alias("by"), F.col("owner").alias("of"), later.alias("places")).where(F.size("places") > 0)
+               .groupBy("by", "of").agg(F.flatten(F.collect_set("places")).alias("repeats")))
 
     def cut(batches):
         for part, words in _rows(batches):
             total = len(words.starts)
-            keys = part.column("text_key").to_numpy()
             column = part.column("repeats")
-            owner = np.repeat(np.arange(part.num_rows), column.value_lengths().fill_null(0).to_numpy())
-            inner = column.flatten()
-            places = inner.field("places") if len(inner) else pa.array([], pa.list_(pa.int32()))
-            own = inner.field("text_key").to_numpy() == keys[owner] if len(inner) else np.zeros(0, bool)
-            sizes = places.value_lengths().to_numpy()
-            at = (places.flatten().to_numpy() + np.repeat(words.first[owner], sizes))[np.repeat(own, sizes)]
+            at = column.flatten().to_numpy() + np.repeat(words.first[:-1], column.value_lengths().fill_null(0).to_numpy())
             change = np.zeros(total + window + 1, np.int64)
             np.add.at(change, at, 1)
             np.add.at(change, at + window, -1)
@@ -172,6 +172,6 @@ def remove_repeats(texts: DataFrame, id: str = "doc_id", text: str = "text", win
                  pa.array([data[a : max(a, b - 1)] for a, b in zip(stop[:-1], stop[1:])], pa.binary()).cast(pa.string())],
                 names=["document", "n_words", "n_removed", "kept"])
 
-    return (documents.join(repeats, F.col("document") == F.col("of"), "left").select("document", "text_key", "text", "repeats")
+    return (documents.join(repeats, (F.col("document") == F.col("by")) & (F.col("owner") == F.col("of")), "left").select("document", "text", "repeats")
             .mapInArrow(cut, "document long, n_words long, n_removed long, kept string")
             .select(F.nullif("document", F.lit(LAST)).alias(id), "n_words", "n_removed", "kept"))
