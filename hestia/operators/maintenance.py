@@ -135,24 +135,27 @@ def load_agencies(agencies: DataFrame, existing: DataFrame | None = None):
     return sequential_insert(agencies, ["id"], rules, TABLES["agencies"].required, existing)
 
 
-def load_listings(listings: DataFrame, agencies: DataFrame, existing: DataFrame | None = None):
-    """(kept, skipped) of a listings batch: unique id and reference.
+def load_listings(listings: DataFrame, agencies: DataFrame, existing: DataFrame | None = None, strict: bool = False):
+    """(kept, skipped, unknown) of a listings batch: unique id and reference.
 
-    Raises ForeignKeyViolation, before anything is written, when a kept row
-    names an agency that does not exist.
+    A kept row that names an agency which does not exist is kept without one, and
+    listed in unknown (id, agency_id). With `strict` such a row raises
+    ForeignKeyViolation instead, before anything is written.
     """
     rules = [UniqueRule("duplicate_id", ("id",)),
              UniqueRule("duplicate_reference", ("reference",))]
     kept, skipped = sequential_insert(listings, ["id"], rules, TABLES["listings"].required,
                                       existing)
-    orphans = (kept.filter(F.col("agency_id").isNotNull())
-               .join(agencies.select(F.col("id").alias("agency_id")), "agency_id", "left_anti"))
-    bad = orphans.select("id", "agency_id").limit(5).collect()
-    if bad:
+    known = agencies.select(F.col("id").alias("_agency")).distinct()
+    # Rows without an agency would all meet in one task of the join.
+    unknown = (kept.filter(F.col("agency_id").isNotNull())
+               .join(known, F.col("agency_id") == F.col("_agency"), "left_anti").select("id", "agency_id"))
+    if strict and (bad := unknown.limit(5).collect()):
         raise ForeignKeyViolation(
             "listings.agency_id names no agency, e.g. "
             + ", ".join(f"listing {r['id']} -> agency {r['agency_id']}" for r in bad))
-    return kept, skipped
+    columns = [F.col("_agency").alias(c) if c == "agency_id" else F.col(c) for c in kept.columns]
+    return kept.join(known, F.col("agency_id") == F.col("_agency"), "left").select(*columns), skipped, unknown
 
 
 def load_listing_media(media: DataFrame, existing: DataFrame | None = None):

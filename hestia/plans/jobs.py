@@ -22,12 +22,22 @@ from hestia.operators import ingest as G
 from hestia.operators import leads as R
 from hestia.operators import network as N
 from hestia.operators import search as Q
+from hestia.operators.replay import replay_requests
 from hestia.sources import payloads as P
 from hestia.sources import tables as S
-from hestia.sources.storage import run_dir
+from hestia.sources.storage import commit_tables, job_dir, stored
 from hestia.sources.tables import read_tables
 
 
+def _commit(spark: SparkSession, base: str, job: str, target: str | None, tables: dict, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Write a job's tables to its target, by default one folder per job and source."""
+    return commit_tables(spark, target or job_dir(spark, job, base), tables, fmt)
+
+
+def _stored_table(base: str, name: str) -> str:
+    return f"{base}/{name}.parquet"
+
+
 def enriched_listings(spark: SparkSession, base: str) -> DataFrame:
     return L.enrich_listings(*read_tables(spark, base, "listings", "agencies",
                                           "listing_media", "listing_metrics"))
@@ -231,10 +241,12 @@ def lead_queries(spark: SparkSession, base: str) -> DataFrame:
     return R.parse_lead_queries(*read_tables(spark, base, "api_payloads"))
 
 
-def answer_lead_queries(spark: SparkSession, base: str) -> DataFrame:
-    """The lead page of every accepted lead-list request."""
-    return R.answer_lead_queries(lead_queries(spark, base),
-                                 *read_tables(spark, base, "contact_requests"))
+def answer_lead_queries(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The lead page of every accepted lead-list request; writes `rejected`."""
+    queries = lead_queries(spark, base)
+    rejected = queries.where("reject_reason is not null").select("seq", "reject_reason")
+    _commit(spark, base, "answer_lead_queries", target, {"rejected": rejected})
+    return R.answer_lead_queries(queries, *read_tables(spark, base, "contact_requests"))
 
 
 # ---- accounts -------------------------------------------------------------
@@ -244,15 +256,24 @@ def users_with_role(spark: SparkSession, base: str) -> DataFrame:
     return A.users_with_role(*read_tables(spark, base, "accounts", "account_roles"))
 
 
-def import_registrations(spark: SparkSession, base: str) -> DataFrame:
-    """Registration requests accepted as accounts or rejected with a reason."""
-    out = A.import_registrations(*read_tables(spark, base, "api_payloads", "accounts"))
+def import_registrations(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Registration requests accepted as accounts or rejected with a reason.
+
+    Writes `accounts` and `account_roles` with the new rows, and `rejected`.
+    """
+    out = stored(A.import_registrations(*read_tables(spark, base, "api_payloads", "accounts")), "import_registrations")
+    accounts, roles = A.new_accounts(out)
+    _commit(spark, base, "import_registrations", target, {
+        "accounts": [_stored_table(base, "accounts"), accounts],
+        "account_roles": [_stored_table(base, "account_roles"), roles],
+        "rejected": out.where("reject_reason is not null").select("seq", "reject_reason")})
     return out.select("seq", "user_id", "email", "role_id", "reject_reason")
 
 
-def upsert_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """The next accounts table after upserting registrations by email."""
-    return A.upsert_accounts(*read_tables(spark, base, "api_payloads", "accounts"))
+def upsert_accounts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The next accounts table after upserting registrations by email; writes it as `accounts`."""
+    accounts = A.upsert_accounts(*read_tables(spark, base, "api_payloads", "accounts"))
+    return _commit(spark, base, "upsert_accounts", target, {"accounts": accounts})["accounts"]
 
 
 def resolve_role_names(spark: SparkSession, base: str) -> DataFrame:
@@ -260,9 +281,11 @@ def resolve_role_names(spark: SparkSession, base: str) -> DataFrame:
     return A.resolve_role_names(*read_tables(spark, base, "api_payloads"))
 
 
-def assign_roles(spark: SparkSession, base: str) -> DataFrame:
-    """New role grants named by registration requests."""
-    return A.assign_roles(*read_tables(spark, base, "api_payloads", "accounts", "account_roles"))
+def assign_roles(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """New role grants named by registration requests; writes `account_roles` with them."""
+    grants = stored(A.assign_roles(*read_tables(spark, base, "api_payloads", "accounts", "account_roles")), "assign_roles")
+    _commit(spark, base, "assign_roles", target, {"account_roles": [_stored_table(base, "account_roles"), grants]})
+    return grants
 
 
 # ---- history --------------------------------------------------------------
@@ -344,9 +367,10 @@ def market_data_page(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- feeds ----------------------------------------------------------------
 
-def listing_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Export-ready listing cards."""
-    return X.listing_feed(enriched_listings(spark, base))
+def listing_feed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Export-ready listing cards, also written as JSON lines."""
+    cards = X.listing_feed(enriched_listings(spark, base))
+    return _commit(spark, base, "listing_feed", target, {"cards": cards}, "json")["cards"]
 
 
 def classify_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -354,19 +378,22 @@ def classify_listings(spark: SparkSession, base: str) -> DataFrame:
     return X.classify_listings(enriched_listings(spark, base))
 
 
-def catalogue_feed(spark: SparkSession, base: str, **criteria) -> DataFrame:
-    """The catalogue page as export cards."""
-    return X.catalogue_feed(catalogue_page(spark, base, **criteria))
+def catalogue_feed(spark: SparkSession, base: str, target: str | None = None, **criteria) -> DataFrame:
+    """The catalogue page as export cards, also written as JSON lines."""
+    cards = X.catalogue_feed(catalogue_page(spark, base, **criteria))
+    return _commit(spark, base, "catalogue_feed", target, {"cards": cards}, "json")["cards"]
 
 
-def request_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Export-ready leads."""
-    return X.request_feed(enriched_requests(spark, base))
+def request_feed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Export-ready leads, also written as JSON lines."""
+    cards = X.request_feed(enriched_requests(spark, base))
+    return _commit(spark, base, "request_feed", target, {"cards": cards}, "json")["cards"]
 
 
-def sales_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Export-ready closed sales."""
-    return X.sales_feed(*read_tables(spark, base, "sales_history"))
+def sales_feed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Export-ready closed sales, also written as JSON lines."""
+    cards = X.sales_feed(*read_tables(spark, base, "sales_history"))
+    return _commit(spark, base, "sales_feed", target, {"cards": cards}, "json")["cards"]
 
 
 # ---- feed ingestion -------------------------------------------------------
@@ -376,15 +403,24 @@ def parse_payloads(spark: SparkSession, base: str) -> DataFrame:
     return P.parse_payloads(*read_tables(spark, base, "api_payloads"))
 
 
-def ingest_contact_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Lead-form requests accepted with new ids or rejected with a reason."""
-    return G.ingest_contact_requests(*read_tables(spark, base, "api_payloads", "listings",
-                                                  "contact_requests"))
+def ingest_contact_requests(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Lead-form requests accepted with new ids or rejected with a reason.
+
+    Writes `contact_requests` with the accepted leads, and `rejected`.
+    """
+    out = stored(G.ingest_contact_requests(*read_tables(spark, base, "api_payloads", "listings", "contact_requests")),
+                 "ingest_contact_requests")
+    _commit(spark, base, "ingest_contact_requests", target, {
+        "contact_requests": [_stored_table(base, "contact_requests"), G.accepted_leads(out)],
+        "rejected": out.where("reject_reason is not null").select("seq", "reject_reason")})
+    return out
 
 
-def apply_listing_patches(spark: SparkSession, base: str) -> DataFrame:
-    """Listings after applying the edit requests."""
-    return G.apply_listing_patches(*read_tables(spark, base, "api_payloads", "listings"))[0]
+def apply_listing_patches(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Listings after applying the edit requests; writes the next `listings`, and `rejected`."""
+    edited, rejected, listings = G.apply_listing_patches(*read_tables(spark, base, "api_payloads", "listings"))
+    return _commit(spark, base, "apply_listing_patches", target,
+                   {"edited": edited, "rejected": rejected, "listings": listings})["edited"]
 
 
 def ingest_images(spark: SparkSession, base: str) -> DataFrame:
@@ -392,43 +428,70 @@ def ingest_images(spark: SparkSession, base: str) -> DataFrame:
     return G.ingest_images(*read_tables(spark, base, "image_uploads", "listings"))
 
 
-def replace_primary_media(spark: SparkSession, base: str) -> DataFrame:
-    """The next image table after the uploads replace primary images."""
+def replace_primary_media(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The next image table after the uploads replace primary images; writes it as `listing_media`."""
     media, uploads, listings = read_tables(spark, base, "listing_media", "image_uploads",
                                            "listings")
-    return G.replace_primary_media(media, G.ingest_images(uploads, listings))
+    images = G.replace_primary_media(media, G.ingest_images(uploads, listings))
+    return _commit(spark, base, "replace_primary_media", target, {"listing_media": images})["listing_media"]
+
+
+def replay_api_feed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The outcome of every received API request, with all accepted writes applied together.
+
+    Writes the next `listings`, `contact_requests`, `accounts` and `account_roles`, and
+    `rejected`, in one commit: a run that stops halfway changes none of them, and another
+    run over the same feed adds nothing.
+    """
+    names = ("listings", "contact_requests", "accounts", "account_roles")
+    payloads, *tables = read_tables(spark, base, "api_payloads", *names)
+    outcomes, listings, leads, accounts, roles = replay_requests(payloads, *tables[:3])
+    written = _commit(spark, base, "replay_api_feed", target, {
+        "outcomes": outcomes, "listings": listings, "contact_requests": [_stored_table(base, "contact_requests"), leads],
+        "accounts": [_stored_table(base, "accounts"), accounts], "account_roles": [_stored_table(base, "account_roles"), roles],
+        "rejected": outcomes.where("reject_reason is not null")})
+    return written["outcomes"]
 
 
 # ---- maintenance ----------------------------------------------------------
 
-def load_domain_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Load all twelve tables under their declared schemas into a new folder."""
-    return S.load_domain_tables(spark, base, run_dir(spark, "load_domain_tables"))
+def load_domain_tables(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load all tables under their declared schemas; a rerun replaces them."""
+    return S.load_domain_tables(spark, base, target or job_dir(spark, "load_domain_tables", base))
+
+
+def _loaded(spark: SparkSession, base: str, table: str, target: str | None, kept: DataFrame, skipped: DataFrame, **more: DataFrame) -> DataFrame:
+    return _commit(spark, base, f"load_{table}", target, {table: kept, "rejected": skipped, **more})[table]
+
 
+def load_sales_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Sales kept by an idempotent load into an empty table; writes them and `rejected`."""
+    return _loaded(spark, base, "sales_history", target, *T.load_sales_history(*read_tables(spark, base, "sales_history")))
 
-def load_sales_history(spark: SparkSession, base: str) -> DataFrame:
-    """Sales kept by an idempotent load into an empty table."""
-    return T.load_sales_history(*read_tables(spark, base, "sales_history"))[0]
 
+def load_agencies(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Agencies kept by an idempotent load into an empty table; writes them and `rejected`."""
+    return _loaded(spark, base, "agencies", target, *T.load_agencies(*read_tables(spark, base, "agencies")))
 
-def load_agencies(spark: SparkSession, base: str) -> DataFrame:
-    """Agencies kept by an idempotent load into an empty table."""
-    return T.load_agencies(*read_tables(spark, base, "agencies"))[0]
 
+def load_listings(spark: SparkSession, base: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Listings kept by an idempotent load into an empty table.
 
-def load_listings(spark: SparkSession, base: str) -> DataFrame:
-    """Listings kept by an idempotent load; fails on an unknown agency."""
-    return T.load_listings(*read_tables(spark, base, "listings", "agencies"))[0]
+    Writes them, `rejected`, and `unknown_agencies`: the listings whose agency does not
+    exist, which are loaded without one. With `strict` these make the load fail instead.
+    """
+    kept, skipped, unknown = T.load_listings(*read_tables(spark, base, "listings", "agencies"), strict=strict)
+    return _loaded(spark, base, "listings", target, kept, skipped, unknown_agencies=unknown)
 
 
-def load_listing_media(spark: SparkSession, base: str) -> DataFrame:
-    """Images kept by an idempotent load under both unique rules."""
-    return T.load_listing_media(*read_tables(spark, base, "listing_media"))[0]
+def load_listing_media(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Images kept by an idempotent load under both unique rules; writes them and `rejected`."""
+    return _loaded(spark, base, "listing_media", target, *T.load_listing_media(*read_tables(spark, base, "listing_media")))
 
 
-def append_new_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Stored leads kept when re-sent copies are skipped."""
-    return T.append_new_requests(*read_tables(spark, base, "contact_requests"))[0]
+def append_new_requests(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Stored leads kept when re-sent copies are skipped; writes them and `rejected`."""
+    return _loaded(spark, base, "contact_requests", target, *T.append_new_requests(*read_tables(spark, base, "contact_requests")))
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
@@ -437,14 +500,17 @@ def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     return T.check_constraints(dict(zip(names, read_tables(spark, base, *names))))
 
 
-def cascade_delete_agencies(spark: SparkSession, base: str, city: str = "Ajaccio") -> DataFrame:
-    """Deletion report for the agencies of one city."""
-    return T.cascade_delete_agencies(*read_tables(spark, base, "agencies", "network_sites",
-                                                  "listings", "sales_history"), city=city)[0]
+def cascade_delete_agencies(spark: SparkSession, base: str, city: str = "Ajaccio", target: str | None = None) -> DataFrame:
+    """Deletion report for the agencies of one city; writes the next `agencies` and `network_sites`."""
+    report, agencies, sites = T.cascade_delete_agencies(
+        *read_tables(spark, base, "agencies", "network_sites", "listings", "sales_history"), city=city)
+    return _commit(spark, base, "cascade_delete_agencies", target,
+                   {"report": report, "agencies": agencies, "network_sites": sites})["report"]
 
 
-def cascade_delete_listings(spark: SparkSession, base: str, status: str = "Vendu") -> DataFrame:
-    """Deletion report for the listings of one status."""
-    return T.cascade_delete_listings(*read_tables(spark, base, "listings", "listing_media",
-                                                  "listing_metrics", "contact_requests"),
-                                     status=status)[0]
+def cascade_delete_listings(spark: SparkSession, base: str, status: str = "Vendu", target: str | None = None) -> DataFrame:
+    """Deletion report for the listings of one status; writes the next `listings`, `listing_media` and `listing_metrics`."""
+    report, listings, media, metrics = T.cascade_delete_listings(
+        *read_tables(spark, base, "listings", "listing_media", "listing_metrics", "contact_requests"), status=status)
+    return _commit(spark, base, "cascade_delete_listings", target,
+                   {"report": report, "listings": listings, "listing_media": media, "listing_metrics": metrics})["report"]

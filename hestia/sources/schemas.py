@@ -149,11 +149,30 @@ IMAGE_UPLOADS = TableSpec(
     required=("seq", "property_id", "file_name", "data", "uploaded_at"),
 )
 
+LISTING_REVISIONS = TableSpec(
+    "listing_revisions",
+    (("revision_id", L), ("property_id", L), ("changed_at", TS), ("title", S), ("city", S), ("price", L)),
+    required=("revision_id", "property_id", "changed_at", "title", "city", "price"),
+    primary_key=("revision_id",),
+)
+
+PARTNER_LISTINGS = TableSpec(
+    "partner_listings",
+    (("id", L), ("reference", S), ("title", S), ("type", S), ("city", S), ("price", L), ("surface_m2", L),
+     ("status", S), ("agency_name", S), ("buyer_interest_score", D), ("received_at", TS)),
+    required=("id", "received_at"),
+    primary_key=("id",),
+)
+
+# The tables that the site itself stores or receives.
+DOMAIN_TABLES = ("agencies", "network_sites", "listings", "listing_media", "listing_metrics", "sales_history",
+                 "contact_requests", "listing_views", "accounts", "account_roles", "api_payloads", "image_uploads")
+
 TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (AGENCIES, NETWORK_SITES, LISTINGS, LISTING_MEDIA, LISTING_METRICS,
               SALES_HISTORY, CONTACT_REQUESTS, LISTING_VIEWS, ACCOUNTS,
-              ACCOUNT_ROLES, API_PAYLOADS, IMAGE_UPLOADS)
+              ACCOUNT_ROLES, API_PAYLOADS, IMAGE_UPLOADS, LISTING_REVISIONS, PARTNER_LISTINGS)
 }
 
 # Role vocabulary: role id and its exact name.

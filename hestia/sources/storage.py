@@ -7,21 +7,31 @@ run) gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LOG = "number long, tables map<string, array<string>>, committed_at timestamp"
 _CONF = "spark.checkpoint.dir"
 _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one if unset."""
+    """The session's checkpoint folder, set to a fresh local one if unset.
+
+    Raises ValueError on a cluster without one, as executors don't see each
+    other's local folders.
+    """
     found = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if found:
         return found.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {_CONF} to a folder that all executors can reach")
     local = tempfile.mkdtemp(prefix="hestia-")
     spark.conf.set(_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
@@ -33,39 +43,59 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hestia/{job}/{uuid.uuid4().hex}"
 
 
-def _log(root: str) -> str:
-    return f"{root}/_snapshots"
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that all runs of a job over one source share."""
+    return f"{shared_dir(spark)}/hestia/{job}/of-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
-def current_snapshot(spark: SparkSession, root: str, table: str) -> str | None:
-    """Path of the latest committed snapshot of a table under root, if any."""
+def _last_commit(spark: SparkSession, root: str):
     try:
-        log = spark.read.parquet(_log(root))
-    except Exception:
-        return None
-    rows = (log.filter(log.table == table).orderBy(log.committed_at.desc(), log.path.desc())
-            .select("path").limit(1).collect())
-    return rows[0]["path"] if rows else None
-
-
-def commit_snapshot(spark: SparkSession, root: str, table: str, df) -> str:
-    """Write df as a new snapshot folder of the table, then record it.
-
-    Readers follow the snapshot log, so a job never overwrites the folder
-    it reads from, and a failed write leaves the previous snapshot current.
+        log = spark.read.schema(_LOG).parquet(f"{root}/_commits")
+        return log.orderBy(F.desc("number")).first()
+    except AnalysisException as error:
+        # Only a log that isn't there yet means an empty store; other faults must not look like one.
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _read_parts(spark: SparkSession, parts: list[str], schema=None) -> DataFrame:
+    def read(part: str) -> DataFrame:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.json(part) if part.endswith(".json") else reader.parquet(part)
+    return reduce(DataFrame.unionByName, map(read, parts))
+
+
+def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame | list[DataFrame | str]],
+                  fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Write several tables and then record all of them in one step.
+
+    A table is a frame, or a list of parts: frames, which are written, and folders
+    of rows that are stored already, which are only recorded. Each frame goes to a
+    new folder, so a job may read what it replaces. One row in a small log then
+    names the parts of every table: readers see all of a run or nothing of it, and
+    a run that fails halfway changes nothing. Tables not named stay as they are.
+    One job at a time may commit to a root. Returns the tables as written.
     """
-    path = f"{root}/{table}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(table, path)], "table string, path string")
-    (entry.withColumn("committed_at", F.current_timestamp())
-          .write.mode("append").parquet(_log(root)))
-    return path
-
-
-def read_snapshot(spark: SparkSession, root: str, table: str):
-    """The latest snapshot of a table, or None."""
-    path = current_snapshot(spark, root, table)
-    return spark.read.parquet(path) if path else None
+    last, parts, schemas = _last_commit(spark, root), {}, {}
+    for name, given in tables.items():
+        parts[name] = []
+        for part in given if isinstance(given, list) else [given]:
+            if isinstance(part, DataFrame):
+                schemas[name], path = part.schema, f"{root}/{name}/{uuid.uuid4().hex}.{fmt}"
+                part.write.option("ignoreNullFields", False).format(fmt).save(path)
+                part = path
+            parts[name].append(part)
+    held = {**(last["tables"] if last else {}), **parts}
+    entry = spark.createDataFrame([(last["number"] + 1 if last else 1, held)], "number long, tables map<string, array<string>>")
+    entry.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    return {name: _read_parts(spark, found, schemas.get(name)) for name, found in parts.items()}
+
+
+def committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """A table as the last commit left it, or None if it has none."""
+    last = _last_commit(spark, root)
+    return _read_parts(spark, last["tables"][table]) if last and table in last["tables"] else None
 
 
 def checkpointed(df):

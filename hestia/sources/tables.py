@@ -1,11 +1,15 @@
-"""Reading tables under their declared schemas, and writing results."""
+"""Reading tables under their declared schemas, and loading them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hestia.sources.schemas import TABLES, TableSpec
+from hestia.sources.schemas import DOMAIN_TABLES, TABLES, TableSpec
+from hestia.sources.storage import commit_tables
 
 
 class SchemaMismatch(ValueError):
@@ -44,9 +48,17 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
         return spark.read.schema(spec.schema).parquet(path)
     reader = spark.read.schema(spec.schema).option("mode", "FAILFAST" if strict else "PERMISSIVE")
     if fmt == "json":
+        if strict and (missing := set(spec.column_names) - set(spark.read.json(path).columns)):
+            raise SchemaMismatch(f"{name}: no {', '.join(sorted(missing))} in {path}")
         return reader.json(path)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        # Columns are matched by the names in the header, not by position.
+        header = spark.read.option("header", True).csv(path).columns
+        if missing := set(spec.column_names) - set(header):
+            raise SchemaMismatch(f"{name}: no {', '.join(sorted(missing))} in {path}")
+        kinds = dict(spec.columns)
+        found = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in header])
+        return reader.schema(found).option("header", True).csv(path).select(*spec.column_names)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -56,31 +68,15 @@ def read_tables(spark: SparkSession, base: str, *names: str,
     return [load_table(spark, n, f"{base}/{n}.{fmt}", fmt) for n in names]
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a snapshot, replacing whatever the folder held."""
-    df.write.mode("overwrite").format(fmt).save(path)
-
-
-def export_json(df: DataFrame, path: str, keep_nulls: bool = True) -> None:
-    """Write UTF-8 JSON lines; NULL fields are written as null, not dropped."""
-    (df.write.mode("overwrite").option("ignoreNullFields", not keep_nulls)
-       .option("encoding", "UTF-8").json(path))
-
-
 def load_domain_tables(spark: SparkSession, source: str, target: str,
-                       fmt: str = "parquet", names: tuple[str, ...] | None = None
-                       ) -> DataFrame:
-    """Read every table from ``source`` under its declared schema and write it
-    unchanged to ``<target>/<name>``; return (table_name, row_count).
+                       fmt: str = "parquet", names: tuple[str, ...] = DOMAIN_TABLES) -> DataFrame:
+    """Read every table from ``source`` under its declared schema and commit
+    them together to ``target``; return (table_name, row_count).
 
-    A column that cannot be read as its declared type fails the job. The
-    target is overwritten, so a rerun replaces rather than appends. The
+    A column that cannot be read as its declared type fails the job before
+    anything counts. A rerun replaces the tables rather than appending. The
     count is taken from the written table, so it is the number written.
     """
-    counts = []
-    for name in names or tuple(TABLES):
-        df = load_table(spark, name, f"{source}/{name}.{fmt}", fmt, strict=True)
-        out = f"{target}/{name}"
-        write_table(df, out)
-        counts.append((name, spark.read.parquet(out).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+    written = commit_tables(spark, target, {n: load_table(spark, n, f"{source}/{n}.{fmt}", fmt, strict=True) for n in names})
+    counts = [table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, table in written.items()]
+    return reduce(DataFrame.unionByName, counts)
