@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hestia.operators.listings import ranked
+from hestia.sources.storage import checkpointed
 
+BUSIEST = 1000
 GUEST = "guest"
 HISTORY_COLUMNS = ["owner", "rank", "property_id", "title", "city", "price", "type",
                    "agency_name"]
@@ -69,6 +71,48 @@ def history_or_recommended(accounts: DataFrame, history: DataFrame, recommended:
     return seen.unionByName(fallback)
 
 
+def views_as_shown(views: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every view with the title, city and price that its listing showed then.
+
+    Views and revisions of a listing are sorted by time together, and each view
+    takes the last revision before it; one at the same moment counts, and of several
+    the one with the largest id. Views from before the first revision get NULLs. Copies
+    of a view lie next to each other in that order, so they are dropped on the way.
+
+    A listing with a large share of the views is cut into days. The revision in
+    force when a day begins is carried into it, so the days can be sorted apart.
+    """
+    views = views.select("seq", owner_key(F.col("owner")).alias("owner"), "property_id", F.col("viewed_at").alias("at"))
+    shown = F.struct("title", "city", "price")
+    changes = (revisions.where("property_id is not null and changed_at is not null")
+               .select("property_id", F.col("changed_at").alias("at"), "revision_id", shown.alias("shown")))
+
+    # At most BUSIEST listings can each have this share of the views, so they fit a broadcast.
+    counts = checkpointed(views.groupBy("property_id").agg(F.count("*").alias("views")))
+    total = counts.agg(F.sum("views")).first()[0] or 0
+    busy = F.broadcast(counts.where(F.col("views") * BUSIEST > total).select(F.col("property_id").alias("_busy")))
+    day = F.when(F.col("_busy").isNotNull(), F.unix_date(F.col("at").cast("date"))).otherwise(0)
+    sliced = lambda rows: rows.join(busy, F.col("property_id") == F.col("_busy"), "left").withColumn("day", day)
+    views, changes = sliced(views), sliced(changes)
+
+    starts = views.where("_busy is not null").select("property_id", "day").distinct()
+    own = changes.where("_busy is not null")
+    # One row per day of a busy listing, and its revisions: the last one of an earlier day is carried over.
+    before = Window.partitionBy("property_id").orderBy("day", F.col("revision_id").isNotNull(), "at", "revision_id")
+    carried = (own.select("property_id", "day", "at", "revision_id", "shown")
+               .unionByName(starts, allowMissingColumns=True)
+               .withColumn("shown", F.last("shown", ignorenulls=True).over(before))
+               .where("revision_id is null and shown is not null").select("property_id", "day", "shown"))
+
+    events = (views.select("property_id", "day", "at", F.lit(True).alias("viewed"), "seq", "owner")
+              .unionByName(changes.select("property_id", "day", "at", "revision_id", "shown", F.lit(False).alias("viewed")), allowMissingColumns=True)
+              .unionByName(carried.withColumn("viewed", F.lit(False)), allowMissingColumns=True))
+    order = Window.partitionBy("property_id", "day").orderBy("at", "viewed", "revision_id", "seq")
+    return (events.withColumn("shown", F.last("shown", ignorenulls=True).over(order))
+            .withColumn("_previous", F.lag("seq").over(order)).where(F.col("viewed") & ~F.col("seq").eqNullSafe(F.col("_previous")))
+            .select("seq", "owner", "property_id", F.col("at").alias("viewed_at"), "shown.title", "shown.city", "shown.price"))
+
+
 # ---- reference SQL (DuckDB) stating the expected results ----------------
 
 RECENTLY_VIEWED_SQL = """
@@ -85,3 +129,11 @@ r AS (
 SELECT r.owner, r.rank, r.property_id, l.title, l.city, l.price, l.type, a.name AS agency_name
 FROM r JOIN listings l ON l.id = r.property_id LEFT JOIN agencies a ON a.id = l.agency_id
 """
+
+VIEWS_AS_SHOWN_SQL = """
+WITH v AS (SELECT DISTINCT * FROM listing_views)
+SELECT v.seq, CASE WHEN v.owner IS NULL OR v.owner = '' THEN 'guest' ELSE v.owner END AS owner,
+       v.property_id, v.viewed_at, r.title, r.city, r.price
+FROM v LEFT JOIN listing_revisions r ON r.property_id = v.property_id AND r.changed_at <= v.viewed_at
+QUALIFY row_number() OVER (PARTITION BY v.seq ORDER BY r.changed_at DESC NULLS LAST, r.revision_id DESC NULLS LAST) = 1
+"""

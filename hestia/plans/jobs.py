@@ -22,6 +22,7 @@ from hestia.operators import ingest as G
 from hestia.operators import leads as R
 from hestia.operators import network as N
 from hestia.operators import search as Q
+from hestia.operators import valuation as V
 from hestia.operators.replay import replay_requests
 from hestia.sources import payloads as P
 from hestia.sources import tables as S
@@ -133,6 +134,16 @@ def market_report(spark: SparkSession, base: str) -> DataFrame:
                            M.city_hotspots(listings, metrics))
 
 
+def sales_price_per_m2_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Median and average price per square metre of closed sales, by city and year."""
+    return V.sales_price_per_m2_by_city(*read_tables(spark, base, "sales_history"))
+
+
+def estimate_listing_values(spark: SparkSession, base: str) -> DataFrame:
+    """Every listing's value estimated from comparable closed sales."""
+    return V.estimate_listing_values(*read_tables(spark, base, "listings", "sales_history"))
+
+
 # ---- network --------------------------------------------------------------
 
 def agency_network(spark: SparkSession, base: str) -> DataFrame:
@@ -296,6 +307,11 @@ def recently_viewed(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
                              k=k)
 
 
+def views_as_shown(spark: SparkSession, base: str) -> DataFrame:
+    """Every listing view with the title, city and price shown at that moment."""
+    return H.views_as_shown(*read_tables(spark, base, "listing_views", "listing_revisions"))
+
+
 def history_or_recommended(spark: SparkSession, base: str) -> DataFrame:
     """Viewed listings of every account, or recommended ones."""
     (accounts,) = read_tables(spark, base, "accounts")

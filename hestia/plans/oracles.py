@@ -5,7 +5,7 @@ checks; this module only gathers them."""
 from __future__ import annotations
 
 from hestia.operators import (accounts, feeds, history, leads, listings, maintenance, market,
-                               network)
+                               network, valuation)
 
 ORACLE_SQL: dict[str, str] = {
     "portfolio_summary": market.PORTFOLIO_SUMMARY_SQL,
@@ -37,6 +37,9 @@ ORACLE_SQL: dict[str, str] = {
     "users_with_role": accounts.USERS_WITH_ROLE_SQL,
     "recently_viewed": history.RECENTLY_VIEWED_SQL,
     "stream_recently_viewed": history.RECENTLY_VIEWED_SQL,
+    "views_as_shown": history.VIEWS_AS_SHOWN_SQL,
+    "estimate_listing_values": valuation.ESTIMATE_LISTING_VALUES_SQL,
+    "sales_price_per_m2_by_city": valuation.SALES_PRICE_PER_M2_BY_CITY_SQL,
     "load_sales_history": maintenance.LOAD_SALES_HISTORY_SQL,
     "load_agencies": maintenance.LOAD_AGENCIES_SQL,
     "append_new_requests": maintenance.APPEND_NEW_REQUESTS_SQL,

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG = "number long, tables map<string, array<string>>, committed_at timestamp"
+_LOG = "name string, path string, replaces boolean, number long, committed_at timestamp"
 _CONF = "spark.checkpoint.dir"
 _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -48,10 +48,9 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/hestia/{job}/of-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
-def _last_commit(spark: SparkSession, root: str):
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        log = spark.read.schema(_LOG).parquet(f"{root}/_commits")
-        return log.orderBy(F.desc("number")).first()
+        return spark.read.schema(_LOG).parquet(f"{root}/_commits")
     except AnalysisException as error:
         # Only a log that isn't there yet means an empty store; other faults must not look like one.
         if error.getCondition() == "PATH_NOT_FOUND":
@@ -60,42 +59,53 @@ def _last_commit(spark: SparkSession, root: str):
 
 
 def _read_parts(spark: SparkSession, parts: list[str], schema=None) -> DataFrame:
-    def read(part: str) -> DataFrame:
+    def read(paths: list[str], kind: str) -> list[DataFrame]:
         reader = spark.read.schema(schema) if schema else spark.read
-        return reader.json(part) if part.endswith(".json") else reader.parquet(part)
-    return reduce(DataFrame.unionByName, map(read, parts))
+        return [reader.format(kind).load(paths)] if paths else []
+
+    own = [p for p in parts if not p.endswith(".json")]
+    # Folders written together have the same columns; tables given from outside may order theirs differently.
+    return reduce(DataFrame.unionByName, [*(f for p in own[:1] for f in read([p], "parquet")), *read(own[1:], "parquet"),
+                                          *read([p for p in parts if p.endswith(".json")], "json")])
 
 
 def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame | list[DataFrame | str]],
-                  fmt: str = "parquet") -> dict[str, DataFrame]:
+                  fmt: str = "parquet", append: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Write several tables and then record all of them in one step.
 
-    A table is a frame, or a list of parts: frames, which are written, and folders
-    of rows that are stored already, which are only recorded. Each frame goes to a
-    new folder, so a job may read what it replaces. One row in a small log then
-    names the parts of every table: readers see all of a run or nothing of it, and
-    a run that fails halfway changes nothing. Tables not named stay as they are.
-    One job at a time may commit to a root. Returns the tables as written.
+    `tables` replace what the root holds under their names, rows of `append` are
+    added. A table is a frame, or a list of parts: frames, which are written, and
+    folders of rows that are stored already, which are only recorded. Each frame
+    goes to a new folder, so a job may read what it replaces. One file in a small log
+    then names the new parts of every table: readers see all of a run or nothing of
+    it, and a run that fails halfway changes nothing. Tables not named stay as they
+    are. One job at a time may commit to a root. Returns what was written.
     """
-    last, parts, schemas = _last_commit(spark, root), {}, {}
-    for name, given in tables.items():
-        parts[name] = []
+    entries, written = [], {}
+    for name, given, replaces in [*((n, t, True) for n, t in tables.items()), *((n, t, False) for n, t in (append or {}).items())]:
+        schema, paths = None, []
         for part in given if isinstance(given, list) else [given]:
             if isinstance(part, DataFrame):
-                schemas[name], path = part.schema, f"{root}/{name}/{uuid.uuid4().hex}.{fmt}"
+                schema, path = part.schema, f"{root}/{name}/{uuid.uuid4().hex}.{fmt}"
                 part.write.option("ignoreNullFields", False).format(fmt).save(path)
                 part = path
-            parts[name].append(part)
-    held = {**(last["tables"] if last else {}), **parts}
-    entry = spark.createDataFrame([(last["number"] + 1 if last else 1, held)], "number long, tables map<string, array<string>>")
-    entry.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
-    return {name: _read_parts(spark, found, schemas.get(name)) for name, found in parts.items()}
+            paths.append(part)
+        entries += [(name, path, replaces) for path in paths]
+        written[name] = _read_parts(spark, paths, schema)
+    log = _log(spark, root)
+    number = ((log.agg(F.max("number")).first()[0] or 0) if log else 0) + 1
+    (spark.createDataFrame(entries, "name string, path string, replaces boolean").withColumn("number", F.lit(number).cast("long"))
+     .withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
+    return written
 
 
 def committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """A table as the last commit left it, or None if it has none."""
-    last = _last_commit(spark, root)
-    return _read_parts(spark, last["tables"][table]) if last and table in last["tables"] else None
+    log = _log(spark, root)
+    rows = log.where(F.col("name") == table).orderBy("number").collect() if log else []
+    start = max((r["number"] for r in rows if r["replaces"]), default=0)
+    parts = [r["path"] for r in rows if r["number"] >= start]
+    return _read_parts(spark, parts) if parts else None
 
 
 def checkpointed(df):
