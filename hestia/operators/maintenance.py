@@ -16,6 +16,7 @@ practice). Between rounds the state is checkpointed to cut the lineage.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -181,66 +182,62 @@ CHECKED_TABLES = ("agencies", "network_sites", "listings", "listing_media", "lis
 SITE_TYPES = ("Siege", "Agence")
 
 
-def _row(table: str, rule: str, n: Column) -> Column:
-    return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                    n.cast("long").alias("violations"))
-
-
-def _duplicates(df: DataFrame, table: str, kind: str, cols: tuple[str, ...],
-                where: Column | None = None) -> DataFrame:
-    rows = df if where is None else df.filter(where)
-    for c in cols:
-        rows = rows.filter(F.col(c).isNotNull())
-    counts = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                      .alias("v")).select(F.inline(F.array(_row(table, f"{kind}:{','.join(cols)}",
-                                                                F.col("v")))))
+def _declared_rules() -> list[tuple[str, str, str, tuple[str, ...], str | None]]:
+    """(table, rule, kind, columns, parent table) of every rule; kinds are 'row', 'key' and 'parent'."""
+    rules = []
+    for name in CHECKED_TABLES:
+        spec = TABLES[name]
+        rules += [(name, f"not_null:{c}", "row", (c,), None) for c in spec.required]
+        rules.append((name, f"primary_key:{','.join(spec.primary_key)}", "key", spec.primary_key, None))
+        rules += [(name, f"unique:{','.join(u)}", "key", u, None) for u in spec.unique]
+        rules += [(name, f"foreign_key:{column}", "parent", (column,), parent) for column, parent, _ in spec.foreign_keys]
+    return rules + [("network_sites", "check:site_type", "row", ("site_type",), None),
+                    ("listing_media", "one_primary:property_id", "key", ("property_id",), None),
+                    ("account_roles", "foreign_key:role_id", "row", ("role_id",), None)]
 
 
-def _orphans(child: DataFrame, table: str, col: str, parent: DataFrame, key: str) -> DataFrame:
-    n = (child.filter(F.col(col).isNotNull())
-         .join(parent.select(F.col(key).alias(col)), col, "left_anti")
-         .agg(F.count(F.lit(1)).alias("v")))
-    return n.select(F.inline(F.array(_row(table, f"foreign_key:{col}", F.col("v")))))
+def _broken(rule: str, column: str) -> Column:
+    """Whether a row by itself breaks a rule."""
+    if rule == "check:site_type":
+        return ~F.coalesce(F.col(column).isin(*SITE_TYPES), F.lit(False))
+    if rule == "foreign_key:role_id":
+        return ~F.col(column).isin(*[r for r, _ in ROLES])
+    return F.col(column).isNull()
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, violations) for every declared rule that is broken.
 
-    One pass per table counts NULLs in required columns (and bad site
-    types); each key rule is one aggregation; each foreign key one anti
-    join. Only rules with violations are returned.
+    One pass over each table lists its keys and references as (rule, key), with 128-bit
+    hashes as keys; counting them is the only shuffle. A key counts when it stands
+    there twice, a reference when no parent row has it, and what a row breaks by
+    itself is counted as it is.
     """
+    rules = _declared_rules()
     parts = []
     for name in CHECKED_TABLES:
-        spec, df = TABLES[name], tables[name]
-        checks = [_row(name, f"not_null:{c}", F.count_if(F.col(c).isNull()))
-                  for c in spec.required]
-        if name == "network_sites":
-            checks.append(_row(name, "check:site_type",
-                               F.count_if(~F.coalesce(F.col("site_type").isin(*SITE_TYPES),
-                                                      F.lit(False)))))
-        parts.append(df.agg(F.array(*checks).alias("a")).select(F.inline("a")))
-        parts.append(_duplicates(df, name, "primary_key", spec.primary_key))
-        for u in spec.unique:
-            parts.append(_duplicates(df, name, "unique", u))
-    media = tables["listing_media"]
-    parts.append(_duplicates(media, "listing_media", "one_primary", ("property_id",),
-                             F.col("is_primary") == 1))
-    ag, lst, acc = tables["agencies"], tables["listings"], tables["accounts"]
-    for child in ("listings", "sales_history", "network_sites"):
-        parts.append(_orphans(tables[child], child, "agency_id", ag, "id"))
-    for child in ("listing_media", "listing_metrics", "contact_requests"):
-        parts.append(_orphans(tables[child], child, "property_id", lst, "id"))
-    roles = tables["account_roles"]
-    parts.append(_orphans(roles, "account_roles", "user_id", acc, "id"))
-    parts.append(roles.agg(F.count_if(~F.col("role_id").isin(*[r for r, _ in ROLES]))
-                           .alias("v")).select(F.inline(F.array(
-                               _row("account_roles", "foreign_key:role_id", F.col("v"))))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("violations") > 0)
+        found = []
+        for number, (table, rule, kind, columns, parent) in enumerate(rules):
+            def row(when: Column, columns: tuple[str, ...], rows: int, parents: int = 0, number: int = number) -> Column:
+                key = [F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)] if columns else [F.lit(0).cast("long")] * 2
+                return F.when(when, F.struct(F.lit(number).alias("rule"), key[0].alias("a"), key[1].alias("b"),
+                                             F.lit(rows).alias("rows"), F.lit(parents).alias("parents")))
+
+            present = F.lit(True)
+            for column in columns:
+                present = present & F.col(column).isNotNull()
+            if table == name and kind == "row":
+                found.append(row(_broken(rule, columns[0]), (), 1))
+            elif table == name:
+                found.append(row(present & (F.col("is_primary") == 1) if rule.startswith("one_primary") else present, columns, 1))
+            if parent == name:
+                found.append(row(F.lit(True), TABLES[name].primary_key, 0, 1))
+        parts.append(tables[name].select(F.inline(F.array_compact(F.array(*found)))))
+    keys = reduce(DataFrame.unionByName, parts).groupBy("rule", "a", "b").agg(F.sum("rows").alias("rows"), F.sum("parents").alias("parents"))
+    of = lambda place: F.element_at(F.array(*[F.lit(r[place]) for r in rules]), F.col("rule") + 1)
+    counted = (F.when(of(2) == "key", F.col("rows") > 1).when(of(2) == "parent", F.col("parents") == 0).otherwise(F.lit(True)))
+    return (keys.where(counted).groupBy("rule").agg(F.sum("rows").alias("violations")).where("violations > 0")
+            .select(of(0).alias("table_name"), of(1).alias("rule"), "violations"))
 
 
 # ---- cascading deletes -----------------------------------------------------

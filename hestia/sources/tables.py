@@ -68,6 +68,18 @@ def read_tables(spark: SparkSession, base: str, *names: str,
     return [load_table(spark, n, f"{base}/{n}.{fmt}", fmt) for n in names]
 
 
+def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table's folder of Parquet files, or one file, as a stream of its rows."""
+    reader = spark.readStream.schema(TABLES[name].schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if path.endswith(".parquet"):
+        # Streams read folders; a single file is named by a pattern that only it fits.
+        folder, file = path.rsplit("/", 1)
+        return reader.option("basePath", folder).parquet(f"{folder}/{file[:-1]}[{file[-1]}]")
+    return reader.parquet(path)
+
+
 def load_domain_tables(spark: SparkSession, source: str, target: str,
                        fmt: str = "parquet", names: tuple[str, ...] = DOMAIN_TABLES) -> DataFrame:
     """Read every table from ``source`` under its declared schema and commit

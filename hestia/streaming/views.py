@@ -1,101 +1,46 @@
 """Per-visitor recently viewed listings kept current from the view stream.
 
-State is keyed by (owner, bucket). Anonymous visitors share one owner and
-draw a large share of the stream, so their views are spread over several
-buckets by a hash of the listing id; a signed-in visitor has one bucket. Each key keeps at
-most k entries: the k listings with the latest (viewed_at, seq). That is
-exact, because an entry can only move to a later time, so a listing
-pushed out by k newer ones never returns unless it is viewed again later.
-The final per-owner top k is a top k over the owner's buckets.
+The stored table holds the k newest listings of every owner. A micro-batch is cut to
+its own newest k per owner, merged with the stored rows and cut again, all with
+built-in functions: a listing outside the newest k of its batch cannot be among
+the newest k of all. Spark cuts on the map side too, so a visitor with a large share
+of the stream is no burden. Merging the same views twice changes nothing, so
+replayed batches, redelivered rows and late ones need no memory of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hestia.operators.history import GUEST, HISTORY_COLUMNS, owner_key
+from hestia.operators.history import latest_views, top_recent
 from hestia.operators.listings import ranked
-from hestia.sources.schemas import LISTING_VIEWS
-
-STATE_SCHEMA = "property_ids array<long>, last_at array<timestamp>, last_seq array<long>"
-OUTPUT_SCHEMA = ("owner string, bucket int, slot int, property_id long, last_at timestamp, "
-                 "last_seq long")
-
-
-def _file_source(reader, path: str) -> DataFrame:
-    """A stream over a folder of Parquet files, or over one file."""
-    if path.endswith(".parquet"):
-        # A single file: stream it through a glob, anchored at its folder.
-        folder, name = path.rsplit("/", 1)
-        return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
-    return reader.parquet(path)
+from hestia.sources.storage import commit_tables, committed
+from hestia.sources.tables import stream_table
 
+NEWEST = ["last_at", "last_seq"]
 
-def _top_k(k: int):
-    # Everything the update needs is defined here, so the function is
-    # shipped to the Python workers by value.
-    def _keep_top(frame: pd.DataFrame, k: int) -> pd.DataFrame:
-        frame = frame.sort_values(["last_at", "last_seq"], ascending=False, kind="stable")
-        return frame.drop_duplicates("property_id", keep="first").head(k)
 
-    def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        owner, bucket = key
-        if state.exists:
-            ids, ats, seqs = state.get
-            best = pd.DataFrame({"property_id": list(ids), "last_at": list(ats),
-                                 "last_seq": list(seqs)})
-        else:
-            best = pd.DataFrame({"property_id": pd.Series(dtype="int64"),
-                                 "last_at": pd.Series(dtype="datetime64[us]"),
-                                 "last_seq": pd.Series(dtype="int64")})
-        parts = [best] if len(best) else []
-        for chunk in chunks:
-            parts.append(chunk[["property_id", "last_at", "last_seq"]])
-            if sum(len(p) for p in parts) > 4096:
-                parts = [_keep_top(pd.concat(parts, ignore_index=True), k)]
-        best = _keep_top(pd.concat(parts, ignore_index=True), k)
-        best = best.reset_index(drop=True)
-        state.update((best["property_id"].astype("int64").tolist(),
-                      [t.to_pydatetime() for t in pd.to_datetime(best["last_at"])],
-                      best["last_seq"].astype("int64").tolist()))
-        yield pd.DataFrame({"owner": owner, "bucket": bucket, "slot": range(1, len(best) + 1),
-                            "property_id": best["property_id"].astype("int64"),
-                            "last_at": best["last_at"], "last_seq": best["last_seq"]})
-    return update
+def merge_recent(latest: DataFrame, stored: DataFrame | None, k: int) -> DataFrame:
+    """(owner, property_id, last_at, last_seq): the k newest listings of every owner."""
+    if stored is not None:
+        latest = (latest.unionByName(stored).groupBy("owner", "property_id").agg(F.max(F.struct(*NEWEST)).alias("last"))
+                  .select("owner", "property_id", "last.*"))
+    return ranked(latest, [F.desc(c) for c in NEWEST], k, partition=["owner"]).drop("rank")
 
 
 def start_recent_views(spark: SparkSession, views_path: str, listings: DataFrame, out: str,
-                       checkpoint: str, k: int = 6, buckets: int = 8,
-                       available_now: bool = True,
+                       checkpoint: str, k: int = 6, available_now: bool = True,
                        files_per_batch: int | None = None) -> StreamingQuery:
-    """Start the stream; each micro-batch writes the changed keys' top k to
-    ``out/updates/batch=<id>`` (a replayed batch overwrites its folder)."""
-    reader = spark.readStream.schema(LISTING_VIEWS.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    views = _file_source(reader, views_path)
+    """Start the stream; every micro-batch commits the next table `recent` to ``out``."""
     existing = listings.select(F.col("id").alias("property_id"))
-    keyed = (views.join(existing, "property_id")
-             .select(owner_key(F.col("owner")).alias("owner"),
-                     F.when(owner_key(F.col("owner")) == GUEST,
-                            F.pmod(F.xxhash64("property_id"), F.lit(buckets)))
-                      .otherwise(F.lit(0)).cast("int").alias("bucket"),
-                     "property_id", F.col("viewed_at").alias("last_at"),
-                     F.col("seq").alias("last_seq")))
-    tops = keyed.groupBy("owner", "bucket").applyInPandasWithState(
-        _top_k(k), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out}/updates/batch={batch_id}")
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_views(batch).join(existing, "property_id", "left_semi")
+        commit_tables(spark, out, {"recent": merge_recent(latest, committed(spark, out, "recent"), k)})
 
-    writer = (tops.writeStream.foreachBatch(write_batch).outputMode("update")
+    writer = (stream_table(spark, "listing_views", views_path, files_per_batch).writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -103,15 +48,8 @@ def start_recent_views(spark: SparkSession, views_path: str, listings: DataFrame
 
 def current_recent_views(spark: SparkSession, out: str, listings: DataFrame,
                          agencies: DataFrame, k: int = 6) -> DataFrame:
-    """The latest top k per owner with the listings' current details."""
-    updates = spark.read.parquet(f"{out}/updates").drop("batch")
-    current = updates.join(
-        updates.groupBy("owner", "bucket").agg(F.max("batch_id").alias("batch_id")),
-        ["owner", "bucket", "batch_id"]).drop("batch_id")
-    top = ranked(current, [F.col("last_at").desc(), F.col("last_seq").desc()], k,
-                 partition=["owner"])
-    lst = listings.select(F.col("id").alias("property_id"), "title", "city", "price", "type",
-                          "agency_id")
-    ag = agencies.select(F.col("id").alias("agency_id"), F.col("name").alias("agency_name"))
-    return (top.join(lst, "property_id").join(ag, "agency_id", "left")
-            .select(*HISTORY_COLUMNS))
+    """The newest k listings per owner with their current details."""
+    recent = committed(spark, out, "recent")
+    if recent is None:
+        recent = spark.createDataFrame([], "owner string, property_id long, last_at timestamp, last_seq long")
+    return top_recent(recent, listings, agencies, k)
