@@ -209,34 +209,32 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, violations) for every declared rule that is broken.
 
     One pass over each table lists its keys and references as (rule, key), with 128-bit
-    hashes as keys; counting them is the only shuffle. A key counts when it stands
-    there twice, a reference when no parent row has it, and what a row breaks by
-    itself is counted as it is.
+    hashes as keys; counting them is the only shuffle of rows. A key counts when it stands
+    there twice, a reference when no parent row has it. What rows break by themselves is
+    counted where they lie.
     """
     rules = _declared_rules()
-    parts = []
+    listed, counted = [], []
     for name in CHECKED_TABLES:
-        found = []
+        keys, rows = [], []
         for number, (table, rule, kind, columns, parent) in enumerate(rules):
-            def row(when: Column, columns: tuple[str, ...], rows: int, parents: int = 0, number: int = number) -> Column:
-                key = [F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)] if columns else [F.lit(0).cast("long")] * 2
-                return F.when(when, F.struct(F.lit(number).alias("rule"), key[0].alias("a"), key[1].alias("b"),
-                                             F.lit(rows).alias("rows"), F.lit(parents).alias("parents")))
-
-            present = F.lit(True)
-            for column in columns:
-                present = present & F.col(column).isNotNull()
+            def key(columns: tuple[str, ...], own: int, number: int = number) -> Column:
+                return F.struct(F.lit(number).alias("rule"), F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"),
+                                F.lit(own).alias("rows"), F.lit(1 - own).alias("parents"))
+
             if table == name and kind == "row":
-                found.append(row(_broken(rule, columns[0]), (), 1))
+                rows.append(F.struct(F.lit(number).alias("rule"), F.count_if(_broken(rule, columns[0])).alias("violations")))
             elif table == name:
-                found.append(row(present & (F.col("is_primary") == 1) if rule.startswith("one_primary") else present, columns, 1))
+                present = reduce(Column.__and__, [F.col(c).isNotNull() for c in columns])
+                keys.append(F.when(present & (F.col("is_primary") == 1) if rule.startswith("one_primary") else present, key(columns, 1)))
             if parent == name:
-                found.append(row(F.lit(True), TABLES[name].primary_key, 0, 1))
-        parts.append(tables[name].select(F.inline(F.array_compact(F.array(*found)))))
-    keys = reduce(DataFrame.unionByName, parts).groupBy("rule", "a", "b").agg(F.sum("rows").alias("rows"), F.sum("parents").alias("parents"))
+                keys.append(key(TABLES[name].primary_key, 0))
+        listed.append(tables[name].select(F.explode(F.array(*keys)).alias("key")).where("key is not null").select("key.*"))
+        counted.append(tables[name].agg(F.array(*rows).alias("found")).select(F.inline("found")))
     of = lambda place: F.element_at(F.array(*[F.lit(r[place]) for r in rules]), F.col("rule") + 1)
-    counted = (F.when(of(2) == "key", F.col("rows") > 1).when(of(2) == "parent", F.col("parents") == 0).otherwise(F.lit(True)))
-    return (keys.where(counted).groupBy("rule").agg(F.sum("rows").alias("violations")).where("violations > 0")
+    keys = (reduce(DataFrame.unionByName, listed).groupBy("rule", "a", "b").agg(F.sum("rows").alias("rows"), F.sum("parents").alias("parents"))
+            .where(F.when(of(2) == "key", F.col("rows") > 1).otherwise(F.col("parents") == 0)).groupBy("rule").agg(F.sum("rows").alias("violations")))
+    return (reduce(DataFrame.unionByName, [keys, *counted]).where("violations > 0")
             .select(of(0).alias("table_name"), of(1).alias("rule"), "violations"))
 
 
