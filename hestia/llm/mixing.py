@@ -93,8 +93,9 @@ def mix(texts: DataFrame, weights: list[int], key: str = "doc_id", text: str = "
     so a rerun takes the same words. Null sources form one source, a null text
     has size 0, and equal rows are laid side by side.
     """
+    # The row's own columns are packed, so that their names can't meet those used here.
     columns = [c for c in texts.columns if c not in ADDED]
-    sized = (texts.select(*columns, word_count(F.col(text)).alias("size"), F.xxhash64(key, text).alias("order"))
+    sized = (texts.select(F.struct(*columns).alias("row"), F.col("source"), word_count(F.col(text)).alias("size"), F.xxhash64(key, text).alias("order"))
              .withColumn("lane", F.pmod("order", F.lit(LANES))))
     lanes = checkpointed(sized.groupBy("source", "lane").agg(F.sum("size").alias("size")))
     targets = checkpointed(source_targets(lanes, weights))
@@ -128,7 +129,7 @@ def mix(texts: DataFrame, weights: list[int], key: str = "doc_id", text: str = "
         # Texts of a source too small for a slot are spread evenly over those of the others.
         spread = F.when((F.col("size") > 0) & (at < F.col("words")), F.floor(at * (last + 1) / F.col("words")))
         found.append(F.coalesce(f"slot_{copy}", spread))
-    return placed.select(*columns, "size", "source_size", "target", "taken", F.array(*found).alias("slots"))
+    return placed.select("row.*", "size", "source_size", "target", "taken", F.array(*found).alias("slots"))
 
 
 def repeated(mixed: DataFrame, text: str = "text") -> DataFrame:

@@ -52,7 +52,7 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2 and 3 in turn, takes of every document."""
     documents = _read(spark, base, "documents").select("doc_id", "source", "text")
-    return mix(documents, [1, 2, 3]).select("doc_id", "size", "source_size", "target", "taken")
+    return mix(documents, [1, 2, 3]).select("doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def quality_rules(spark: SparkSession, base: str) -> DataFrame:
