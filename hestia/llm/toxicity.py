@@ -1,7 +1,7 @@
 """Toxicity of a text from its nearest labelled examples.
 
-Texts are vectors of TF-IDF weights over all their words and word beginnings;
-terms that tell the labels apart weigh more. The labelled examples lie in an
+Texts are vectors of TF-IDF weights over all their words, and over the
+word beginnings that tell the labels apart; such terms weigh more. The labelled examples lie in an
 inverted index: each term lists the examples that hold it, in blocks with their
 highest weight. A text's bound for a block is the sum over its terms of weight times
 block maximum; only the lists of blocks that can still hold a neighbour are read, so the
@@ -42,7 +42,7 @@ LETTER[65:91] += 32
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes of all words and word beginnings of some texts, and whose they are."""
+    """Hashes of all words, then of all word beginnings of some texts, whose they are, and the number of words."""
     words = words_of(column)
     lower, owner = LETTER[words.data], words.text
     # Full stops and commas at a word's end are not part of it.
@@ -53,12 +53,21 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
         cut = Words(words.data, words.starts[longer], words.starts[longer] + size, words.first)
         parts.append(cut.hashes(lower) + np.uint64(size))
         owner = np.append(owner, words.text[longer])
-    return np.concatenate(parts), owner, len(column)
+    return np.concatenate(parts), owner, len(parts[0])
 
 
-def _counted(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (text, term) pairs in order of the texts, and how often each stands there."""
-    term, owner, rows = _terms(column)
+def _counted(column: pa.Array, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (text, term) pairs in order of the texts, and how often each stands there.
+
+    Terms are all words, and the word beginnings among the `telling` terms (sorted).
+    """
+    term, owner, words = _terms(column)
+    if len(telling):
+        begun = term[words:]
+        kept = words + np.flatnonzero(telling[np.minimum(np.searchsorted(telling, begun), len(telling) - 1)] == begun)
+        term, owner = np.append(term[:words], term[kept]), np.append(owner[:words], owner[kept])
+    else:
+        term, owner = term[:words], owner[:words]
     key = mix(term ^ mix(owner.astype(np.uint64) + np.uint64(1)))
     _, at, times = np.unique(key, return_index=True, return_counts=True)
     order = np.argsort(owner[at], kind="stable")
@@ -81,8 +90,8 @@ class Examples:
         common = max(COMMON * len(ids), COMMON_TEXTS)
         self.unseen = NEUTRAL * np.log(common)
         self.weights = NEUTRAL * np.maximum(0, np.log(common / texts))
-        told = np.array(sorted(telling), np.uint64)
-        known = np.isin(self.terms, told)
+        self.telling = np.array(sorted(telling), np.uint64)
+        known = np.isin(self.terms, self.telling)
         self.weights[known] = [telling[t] for t in self.terms[known].tolist()]
         held = np.log1p(times) * self.weights[at]
         length = np.sqrt(np.bincount(owner, held**2, minlength=len(ids)))
@@ -127,7 +136,7 @@ class Examples:
 
     def nearest(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the cosines of its nearest examples, falling, and their places in `ids`."""
-        owner, term, times = _counted(column)
+        owner, term, times = _counted(column, self.telling)
         at = np.searchsorted(self.terms, term)
         at[at == len(self.terms)] = 0
         known = self.terms[at] == term if len(self.terms) else np.zeros(len(term), bool)
@@ -166,7 +175,7 @@ def learn_examples(texts: DataFrame, labels: DataFrame, label: str = "toxic", id
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in sliced(batch, "text"):
-                term, owner, rows = _terms(part.column("text"))
+                term, owner, _ = _terms(part.column("text"))
                 order = np.lexsort((owner, term))
                 term, owner = term[order], owner[order]
                 once = np.append(True, (term[1:] != term[:-1]) | (owner[1:] != owner[:-1]))[: len(term)]
@@ -187,10 +196,12 @@ def learn_examples(texts: DataFrame, labels: DataFrame, label: str = "toxic", id
              .orderBy(F.desc(F.col("marked") * F.log(ratio)), "term").limit(MOST_TERMS).collect())
     telling = {r["term"] % 2**64: math.log(1 + total / r["texts"]) for r in terms}
 
+    told = np.array(sorted(telling), np.uint64)
+
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in sliced(batch, "text"):
-                owner, term, times = _counted(part.column("text"))
+                owner, term, times = _counted(part.column("text"), told)
                 ends = pa.array(np.searchsorted(owner, np.arange(part.num_rows + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("label"), pa.ListArray.from_arrays(ends, pa.array(term.view(np.int64))),

@@ -19,13 +19,13 @@ def test_neighbours_equal_all_cosines(monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK", 8)
     monkeypatch.setattr(toxicity, "QUERIES", 7)
     texts, asked = made_up_texts(1, 300), pa.array(made_up_texts(2, 40) + [None, "", "unheard"])
-    owner, term, times = _counted(pa.array(texts))
+    owner, term, times = _counted(pa.array(texts), np.zeros(0, np.uint64))
     examples = Examples(owner, term, times, np.arange(300) % 2, np.arange(300), {int(term[5]): 4.0, int(term[90]): 2.0}, 0.1)
     weight = dict(zip(examples.terms.tolist(), examples.weights.tolist()))
 
     def vectors(column):
         rows = [{} for _ in range(len(column))]
-        for o, t, n in zip(*(x.tolist() for x in _counted(column))):
+        for o, t, n in zip(*(x.tolist() for x in _counted(column, examples.telling))):
             rows[o][t] = np.log1p(n) * weight.get(t, examples.unseen)
         return [{t: v / (sum(x * x for x in r.values()) ** 0.5 or 1) for t, v in r.items()} for r in rows]
 
@@ -38,7 +38,9 @@ def test_neighbours_equal_all_cosines(monkeypatch):
 
 
 def test_a_copy_of_a_labelled_text_follows_its_label(spark):
-    texts = made_up_texts(3, 200)
+    # Hardly a word stands in two of these texts, so only the copied text itself can tell its label.
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"w{x}" for x in random.integers(0, 10**6, random.integers(1, 80))) for _ in range(200)]
     rows = [(i, t) for i, t in enumerate(texts)]
     labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)] + [(None, 1), (5, None)], "doc_id long, toxic int")
     table = spark.createDataFrame(rows, "doc_id long, text string")
