@@ -38,9 +38,9 @@ def test_neighbours_equal_all_cosines(monkeypatch):
 
 
 def test_a_copy_of_a_labelled_text_follows_its_label(spark):
-    # Hardly a word stands in two of these texts, so only the copied text itself can tell its label.
+    # Hardly a word, or its beginning, stands in two of these texts, so only the copied text itself can tell its label.
     random = np.random.default_rng(3)
-    texts = [" ".join(f"w{x}" for x in random.integers(0, 10**6, random.integers(1, 80))) for _ in range(200)]
+    texts = [" ".join(f"{x:012}" for x in random.integers(0, 10**12, random.integers(1, 80))) for _ in range(200)]
     rows = [(i, t) for i, t in enumerate(texts)]
     labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)] + [(None, 1), (5, None)], "doc_id long, toxic int")
     table = spark.createDataFrame(rows, "doc_id long, text string")
