@@ -8,11 +8,15 @@ per-client top-k), never from a whole table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hestia.operators.leads import HOT_STATUSES
 from hestia.operators.listings import UNDER_OFFER
+from hestia.operators.market import HOTSPOT_COLUMNS, SALE_COLUMNS
+from hestia.operators.network import NETWORK_COLUMNS
 
 
 def _ordered(rank: str, value: str) -> Column:
@@ -21,6 +25,12 @@ def _ordered(rank: str, value: str) -> Column:
                        lambda s: s[value])
 
 
+def _rows(frame: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """One row: the columns of a ranked frame of bounded size, as a list in rank order."""
+    return frame.agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", *columns))),
+                                 lambda s: F.struct(*[s[c].alias(c) for c in columns])).alias(out))
+
+
 def _top_city(hotspots: DataFrame) -> DataFrame:
     return hotspots.agg(F.max(F.when(F.col("rank") == 1, F.col("city"))).alias("top_city"))
 
@@ -116,6 +126,26 @@ def home_highlights(top: DataFrame, recommended: DataFrame) -> DataFrame:
                                                      "recommended_ids")
 
 
+def dashboard_document(portfolio: DataFrame, demand: DataFrame, hotspots: DataFrame, by_type: DataFrame,
+                       sales: DataFrame, sites: DataFrame, totals: DataFrame) -> DataFrame:
+    """The market document behind every role's page, as one row.
+
+    summary and analytics are the portfolio's and the demand's headline figures;
+    hotspots, price_by_type and recent_sales are lists in rank order; network holds the
+    main sites with the totals of the whole network. Lists of empty tables are empty.
+    """
+    def figures(frame: DataFrame, out: str) -> DataFrame:
+        return frame.select(F.struct(*frame.columns).alias(out))
+
+    listed = {"hotspots": (hotspots, HOTSPOT_COLUMNS), "price_by_type": (by_type, ["rank", "type", "property_count", "average_price"]),
+              "recent_sales": (sales, ["rank", *SALE_COLUMNS]), "sites": (sites, NETWORK_COLUMNS)}
+    parts = [figures(portfolio, "summary"), figures(demand, "analytics"),
+             *[_rows(frame, [c for c in columns if c != "rank"], out) for out, (frame, columns) in listed.items()], totals]
+    network = F.struct("sites", "agency_count", "total_workstations", "headquarters_city").alias("network")
+    # Every part has one row.
+    return reduce(DataFrame.crossJoin, parts).select("summary", "analytics", "hotspots", "price_by_type", "recent_sales", network)
+
+
 def market_data_page(by_type_indexed: DataFrame, sales: DataFrame) -> DataFrame:
     """Prices by type with their bar index, and the recent sales, as lists."""
     types = by_type_indexed.agg(F.transform(

@@ -3,7 +3,7 @@ the answers to lead-list requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hestia.functions.numbers import parse_integer_text
@@ -106,14 +106,34 @@ def top_agencies(page: DataFrame, k: int = 4) -> DataFrame:
 
 
 def queue(page: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
-    """Page rows with one of the statuses, or the whole page if none has.
+    """Page rows with one of the statuses, or the whole page if none has."""
+    hit = F.col("status").isin(*statuses)
+    # A page has at most PAGE_MAX rows, so one task may count them.
+    hits = F.count_if(hit).over(Window.partitionBy())
+    return page.withColumn("_hits", hits).filter(hit | (F.col("_hits") == 0)).select("rank", "id")
+
+
+def request_digest(page: DataFrame, k: int = 4) -> DataFrame:
+    """An enriched lead page as one row: items, count, status_counts and top_agencies.
 
-    The match count is a one-row aggregate broadcast back to the page.
+    items are the page's leads in rank order, status_counts maps each status to its
+    leads (empty ones count as 'Inconnu'), top_agencies are the k agencies with the
+    most leads, then by name. All of it is read from the collected page, at most PAGE_MAX
+    rows, so the page is built once. An empty page gives one row without items.
     """
-    hit = F.col("status").isin(*statuses)
-    n = page.agg(F.count_if(hit).alias("_hits"))
-    return (page.crossJoin(F.broadcast(n)).filter(hit | (F.col("_hits") == 0))
-                .select("rank", "id"))
+    leads = page.agg(F.array_sort(F.collect_list(F.struct("rank", *ENRICHED_REQUEST_COLUMNS))).alias("items"))
+    status = F.transform("items", lambda r: F.coalesce(F.nullif(r["status"], F.lit("")), F.lit(UNKNOWN_STATUS)))
+    agency = F.transform("items", lambda r: r["agency_name"])
+
+    def count(values: Column, value: Column) -> Column:
+        return F.size(F.filter(values, lambda v: v == value)).cast("long")
+
+    names = F.array_distinct("_status")
+    most = F.array_sort(F.transform(F.array_distinct("_agency"), lambda a: F.struct((-count(F.col("_agency"), a)).alias("n"), a.alias("name"))))
+    return leads.withColumns({"_status": status, "_agency": agency}).select(
+        "items", F.size("items").cast("long").alias("count"),
+        F.map_from_arrays(names, F.transform(names, lambda s: count(F.col("_status"), s))).alias("status_counts"),
+        F.transform(F.slice(most, 1, k), lambda a: F.struct(a["name"].alias("agency_name"), (-a["n"]).alias("request_count"))).alias("top_agencies"))
 
 
 def hot_leads(page: DataFrame) -> DataFrame:
@@ -136,18 +156,23 @@ def latest_requests_per_client(requests: DataFrame, k: int = 12) -> DataFrame:
     return ranked(rows, lead_order(), k, partition=["email_key"]).select("email_key", "rank", "id")
 
 
-def parse_lead_queries(payloads: DataFrame) -> DataFrame:
-    """GET /api/contact-requests: (seq, email, limit, reject_reason)."""
+def lead_query_params(payloads: DataFrame) -> DataFrame:
+    """GET /api/contact-requests: seq, the cleaned email (NULL if blank) and the limit's raw text."""
     pairs = F.col("_pairs")
-    raw = requests_for(payloads, "GET", "/api/contact-requests").select(
+    return requests_for(payloads, "GET", "/api/contact-requests").select(
         "seq", query_pairs(F.col("query")).alias("_pairs")).select(
-        "seq", first_param(pairs, "email").alias("email"), first_param(pairs, "limit").alias("raw"))
+        "seq", F.nullif(email_key(first_param(pairs, "email")), F.lit("")).alias("email"), first_param(pairs, "limit").alias("raw"))
+
+
+def parse_lead_queries(payloads: DataFrame) -> DataFrame:
+    """GET /api/contact-requests: (seq, email, limit, reject_reason)."""
+    raw = lead_query_params(payloads)
     ok, value = parse_integer_text(F.col("raw"))
     # Text beyond a long is still an integer, so it is clamped by its sign.
     value = F.coalesce(value, F.when(F.contains(F.col("raw"), F.lit("-")), 1).otherwise(PAGE_MAX))
     absent = F.col("raw").isNull() | (F.col("raw") == "") | (F.col("raw") == "null")
     typed = raw.select(
-        "seq", F.nullif(email_key(F.col("email")), F.lit("")).alias("email"),
+        "seq", "email",
         F.when(absent, F.lit(PAGE_DEFAULT)).otherwise(
             F.least(F.greatest(value, F.lit(1)), F.lit(PAGE_MAX))).cast("long").alias("limit"),
         (~absent & ~ok).alias("_bad"))

@@ -133,6 +133,14 @@ def search_listings(enriched: DataFrame, limit: int = PAGE_SIZE, **criteria) ->
     return page.select("rank", *ENRICHED_COLUMNS)
 
 
+def page_rows(listings: DataFrame, metrics: DataFrame, limit: int = PAGE_SIZE, **criteria) -> DataFrame:
+    """The ranked rows of a catalogue page with their interest score, without any labels."""
+    score = metrics.select(F.col("property_id").alias("id"), "buyer_interest_score")
+    scored = (filter_listings(listings, **criteria).join(score, "id", "left")
+              .fillna(0.0, ["buyer_interest_score"]))
+    return ranked(scored, catalogue_order(), limit)
+
+
 def catalogue_page(listings: DataFrame, agencies: DataFrame, media: DataFrame, metrics: DataFrame,
                    limit: int = PAGE_SIZE, **criteria) -> DataFrame:
     """The rows of ``search_listings``, ranked before they are enriched.
@@ -140,10 +148,7 @@ def catalogue_page(listings: DataFrame, agencies: DataFrame, media: DataFrame, m
     Only the interest score is joined to every matching listing; agencies,
     images and the other metrics are looked up for the page alone.
     """
-    score = metrics.select(F.col("property_id").alias("id"), "buyer_interest_score")
-    scored = (filter_listings(listings, **criteria).join(score, "id", "left")
-              .fillna(0.0, ["buyer_interest_score"]))
-    page = ranked(scored, catalogue_order(), limit)
+    page = page_rows(listings, metrics, limit, **criteria)
     images = media.join(page.select(F.col("id").alias("property_id")), "property_id", "left_semi")
     return enrich_listings(page, agencies, images, metrics)
 

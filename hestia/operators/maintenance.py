@@ -21,8 +21,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hestia.operators.ids import first_error, next_ids
 from hestia.sources.schemas import ROLES, TABLES
-from hestia.sources.storage import checkpointed
+from hestia.sources.storage import checkpointed, stored
 
 KEPT, SKIPPED, OPEN = "kept", "skipped", "open"
 
@@ -175,6 +176,67 @@ def append_new_requests(requests: DataFrame, existing: DataFrame | None = None):
     return sequential_insert(requests, ["id"], rules, (), existing)
 
 
+# ---- new rows from other sources ------------------------------------------
+
+def resolve_keys(rows: DataFrame, parents: DataFrame, name: str, natural_key: str, out: str, keep_unmatched: bool = True) -> DataFrame:
+    """rows with `out`, the id of the parent whose natural key equals column `name` exactly.
+
+    The lowest id counts if several parents share the key. Rows without a parent get
+    NULL, or are dropped unless `keep_unmatched`.
+    """
+    ids = parents.where(F.col(natural_key).isNotNull()).groupBy(F.col(natural_key).alias("_key")).agg(F.min("id").alias(out))
+    return rows.join(ids, F.col(name) == F.col("_key"), "left" if keep_unmatched else "inner").drop("_key")
+
+
+def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
+    """rows with exactly the columns of a table: absent or NULL values get the
+    declared default, or stay NULL where the table declares none."""
+    spec = TABLES[table]
+    defaults = dict(spec.defaults)
+
+    def value(column: str, kind) -> Column:
+        given = F.col(column) if column in rows.columns else F.lit(None)
+        return F.coalesce(given, F.lit(defaults.get(column))).cast(kind).alias(column)
+
+    return rows.select(*[value(c, t) for c, t in spec.columns])
+
+
+PARTNER_REQUIRED = ("reference", "title", "type", "city", "price")
+
+
+def import_partner_listings(partners: DataFrame, listings: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Every row of a partner catalogue with its new listing id or the reason it is skipped.
+
+    In order of id, a row is skipped for a missing reference, title, type, city or price
+    ('not_null'), or for a reference that a listing or an earlier accepted row has
+    ('duplicate_reference'). Accepted rows get listing_id above the largest one, the
+    id of the agency they name (NULL if unknown) and default values. Other columns
+    stay as given.
+    """
+    same_id = Window.partitionBy("id").orderBy(F.xxhash64(*partners.columns))
+    rows = partners.withColumn("_copy", F.row_number().over(same_id))
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in PARTNER_REQUIRED])
+    # A minimum per reference is taken before the shuffle, however often a reference is sent.
+    first = (rows.where(complete).groupBy("reference").agg(F.min(F.struct("id", "_copy")).alias("first"))
+             .join(listings.select("reference"), "reference", "left_anti").select("first.*", F.lit(True).alias("_new")))
+    # Ids are given to stored rows, so both halves see the same verdict.
+    decided = stored(rows.join(first, ["id", "_copy"], "left").withColumn("reject_reason", first_error(
+        (~complete, "not_null"), (F.col("_new").isNull(), "duplicate_reference"))).drop("_copy", "_new"), "import_partner_listings")
+    accepted = next_ids(decided.where("reject_reason is null"), "id", listings, out="listing_id")
+    accepted = resolve_keys(accepted, agencies, "agency_name", "name", "agency_id")
+    accepted = accepted.withColumn("status", F.coalesce("status", F.lit(dict(TABLES["listings"].defaults)["status"])))
+    skipped = decided.where("reject_reason is not null").select("id", "reject_reason")
+    return accepted.unionByName(skipped, allowMissingColumns=True)
+
+
+def partner_tables(imported: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(listings rows, listing_metrics rows) of the accepted partner listings."""
+    new = imported.where("reject_reason is null")
+    listings = new.withColumns({"id": F.col("listing_id"), "created_at": F.col("received_at"), "updated_at": F.col("received_at")})
+    metrics = new.select(F.col("listing_id").alias("property_id"), "buyer_interest_score")
+    return apply_defaults(listings, "listings"), apply_defaults(metrics, "listing_metrics")
+
+
 # ---- constraint report ----------------------------------------------------
 
 CHECKED_TABLES = ("agencies", "network_sites", "listings", "listing_media", "listing_metrics",
@@ -318,6 +380,25 @@ FROM contact_requests
 QUALIFY row_number() OVER (PARTITION BY email, full_name, created_at ORDER BY id) = 1
 """
 
+IMPORT_PARTNER_LISTINGS_SQL = """
+WITH p AS (
+  SELECT *, reference IS NOT NULL AND title IS NOT NULL AND type IS NOT NULL AND city IS NOT NULL
+            AND price IS NOT NULL AS complete
+  FROM partner_listings),
+d AS (
+  SELECT *, CASE WHEN NOT complete THEN 'not_null'
+                 WHEN reference IN (SELECT reference FROM listings WHERE reference IS NOT NULL)
+                      OR row_number() OVER (PARTITION BY complete, reference ORDER BY id) > 1
+                 THEN 'duplicate_reference' END AS reject_reason
+  FROM p)
+SELECT id, (SELECT coalesce(max(id), 0) FROM listings) + row_number() OVER (ORDER BY id) AS listing_id,
+       reference, coalesce(status, 'Disponible') AS status,
+       (SELECT min(a.id) FROM agencies a WHERE a.name = d.agency_name) AS agency_id, NULL AS reject_reason
+FROM d WHERE reject_reason IS NULL
+UNION ALL
+SELECT id, NULL, NULL, NULL, NULL, reject_reason FROM d WHERE reject_reason IS NOT NULL
+"""
+
 CASCADE_DELETE_AGENCIES_SQL = """
 SELECT a.id AS agency_id,
        NOT (EXISTS (SELECT 1 FROM listings l WHERE l.agency_id = a.id)

@@ -26,7 +26,7 @@ from hestia.operators import valuation as V
 from hestia.operators.replay import replay_requests
 from hestia.sources import payloads as P
 from hestia.sources import tables as S
-from hestia.sources.storage import commit_tables, job_dir, stored
+from hestia.sources.storage import checkpointed, commit_tables, job_dir, stored
 from hestia.sources.tables import read_tables
 
 
@@ -44,6 +44,11 @@ def enriched_listings(spark: SparkSession, base: str) -> DataFrame:
                                           "listing_media", "listing_metrics"))
 
 
+def listing_page(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of the unfiltered catalogue page, for jobs that show none of its labels."""
+    return L.page_rows(*read_tables(spark, base, "listings", "listing_metrics"))
+
+
 def catalogue_page(spark: SparkSession, base: str, limit: int = L.PAGE_SIZE,
                    **criteria) -> DataFrame:
     return L.catalogue_page(*read_tables(spark, base, "listings", "agencies", "listing_media",
@@ -77,12 +82,12 @@ def listing_by_id(spark: SparkSession, base: str, id: int = 1) -> DataFrame:
 
 def recommended_listings(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """The first available listings of the unfiltered catalogue page."""
-    return L.recommended_listings(catalogue_page(spark, base), k)
+    return L.recommended_listings(listing_page(spark, base), k)
 
 
 def priority_listings(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """Available rows of the catalogue page by buyer interest."""
-    return L.priority_listings(catalogue_page(spark, base), k)
+    return L.priority_listings(listing_page(spark, base), k)
 
 
 # ---- market ---------------------------------------------------------------
@@ -188,6 +193,11 @@ def enriched_requests(spark: SparkSession, base: str) -> DataFrame:
                                           "agencies"))
 
 
+def lead_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The stored rows of the lead page, for jobs that show none of its labels."""
+    return R.latest_requests(*read_tables(spark, base, "contact_requests"))
+
+
 def lead_page(spark: SparkSession, base: str, email: str | None = None,
               limit: int = R.PAGE_DEFAULT) -> DataFrame:
     requests, listings, agencies = read_tables(spark, base, "contact_requests", "listings",
@@ -214,7 +224,7 @@ def latest_requests(spark: SparkSession, base: str, email: str | None = None,
 
 def request_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Leads per status on the lead page."""
-    return R.request_status_counts(lead_page(spark, base))
+    return R.request_status_counts(lead_rows(spark, base))
 
 
 def request_status_counts_all(spark: SparkSession, base: str) -> DataFrame:
@@ -234,12 +244,17 @@ def top_agencies_all(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
 
 def hot_leads(spark: SparkSession, base: str) -> DataFrame:
     """The agent's lead queue."""
-    return R.hot_leads(lead_page(spark, base))
+    return R.hot_leads(lead_rows(spark, base))
 
 
 def arbitration_queue(spark: SparkSession, base: str) -> DataFrame:
     """The manager's arbitration queue."""
-    return R.arbitration_queue(lead_page(spark, base))
+    return R.arbitration_queue(lead_rows(spark, base))
+
+
+def request_digest(spark: SparkSession, base: str, email: str | None = None, limit: int = R.PAGE_DEFAULT) -> DataFrame:
+    """The lead page as one document, with its counts per status and top agencies."""
+    return R.request_digest(lead_page(spark, base, email, limit))
 
 
 def latest_requests_per_client(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
@@ -262,9 +277,14 @@ def answer_lead_queries(spark: SparkSession, base: str, target: str | None = Non
 
 # ---- accounts -------------------------------------------------------------
 
-def users_with_role(spark: SparkSession, base: str) -> DataFrame:
-    """Every account with its lowest role and login role."""
-    return A.users_with_role(*read_tables(spark, base, "accounts", "account_roles"))
+def users_with_role(spark: SparkSession, base: str, email: str | None = None, id: int | None = None) -> DataFrame:
+    """Every account with its lowest role and login role, or the one with an email or id."""
+    return A.users_with_role(*read_tables(spark, base, "accounts", "account_roles"), email=email, id=id)
+
+
+def identify_requesters(spark: SparkSession, base: str) -> DataFrame:
+    """The account and login role behind every lead-list request."""
+    return A.identify_requesters(*read_tables(spark, base, "api_payloads", "accounts", "account_roles"))
 
 
 def import_registrations(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -316,7 +336,7 @@ def history_or_recommended(spark: SparkSession, base: str) -> DataFrame:
     """Viewed listings of every account, or recommended ones."""
     (accounts,) = read_tables(spark, base, "accounts")
     return H.history_or_recommended(accounts, recently_viewed(spark, base),
-                                    L.recommended_listings(catalogue_page(spark, base)))
+                                    recommended_listings(spark, base))
 
 
 # ---- dashboards -----------------------------------------------------------
@@ -342,34 +362,46 @@ def client_dashboard(spark: SparkSession, base: str) -> DataFrame:
     return D.client_dashboard(kpis, uwr, per_client, history_or_recommended(spark, base))
 
 
-def agent_kpis(spark: SparkSession, base: str) -> DataFrame:
-    """Headline figures of the agent space."""
+def _agent_kpis(spark: SparkSession, base: str, page: DataFrame) -> DataFrame:
     listings, metrics = read_tables(spark, base, "listings", "listing_metrics")
-    return D.agent_kpis(lead_page(spark, base), M.portfolio_summary(listings),
+    return D.agent_kpis(page, M.portfolio_summary(listings),
                         M.city_hotspots(listings, metrics), M.demand_summary(metrics))
 
 
+def agent_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures of the agent space."""
+    return _agent_kpis(spark, base, lead_rows(spark, base))
+
+
+def _manager_kpis(spark: SparkSession, base: str, page: DataFrame) -> DataFrame:
+    return D.manager_kpis(page, listing_page(spark, base), network_totals(spark, base), demand_summary(spark, base))
+
+
 def manager_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Headline figures of the manager space."""
-    (metrics,) = read_tables(spark, base, "listing_metrics")
-    return D.manager_kpis(lead_page(spark, base), catalogue_page(spark, base),
-                          network_totals(spark, base), M.demand_summary(metrics))
+    return _manager_kpis(spark, base, lead_rows(spark, base))
 
 
 def agent_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """The agent space in one row."""
-    page = lead_page(spark, base)
-    return D.agent_dashboard(agent_kpis(spark, base), R.hot_leads(page),
-                             L.priority_listings(catalogue_page(spark, base)))
+    page = checkpointed(lead_rows(spark, base))
+    return D.agent_dashboard(_agent_kpis(spark, base, page), R.hot_leads(page), priority_listings(spark, base))
 
 
 def manager_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """The manager space in one row."""
-    page = lead_page(spark, base)
-    return D.manager_dashboard(manager_kpis(spark, base), R.arbitration_queue(page),
+    page = checkpointed(lead_page(spark, base))
+    return D.manager_dashboard(_manager_kpis(spark, base, page), R.arbitration_queue(page),
                                R.request_status_counts(page), R.top_agencies(page))
 
 
+def dashboard_document(spark: SparkSession, base: str) -> DataFrame:
+    """The market figures, hotspots, prices, sales and network behind every role's page, as one row."""
+    return D.dashboard_document(
+        portfolio_summary(spark, base), demand_summary(spark, base), city_hotspots(spark, base), price_by_type(spark, base),
+        recent_sales(spark, base), main_sites(spark, base), network_totals(spark, base))
+
+
 def home_highlights(spark: SparkSession, base: str) -> DataFrame:
     """The home page highlights."""
     return D.home_highlights(top_hotspot(spark, base), recommended_listings(spark, base))
@@ -510,6 +542,19 @@ def append_new_requests(spark: SparkSession, base: str, target: str | None = Non
     return _loaded(spark, base, "contact_requests", target, *T.append_new_requests(*read_tables(spark, base, "contact_requests")))
 
 
+def import_partner_listings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Every partner listing with its new id or the reason it is skipped.
+
+    Writes `listings` and `listing_metrics` with the new rows, and `rejected`.
+    """
+    out = stored(T.import_partner_listings(*read_tables(spark, base, "partner_listings", "listings", "agencies")), "import_partner_listings")
+    listings, metrics = T.partner_tables(out)
+    _commit(spark, base, "import_partner_listings", target, {
+        "listings": [_stored_table(base, "listings"), listings], "listing_metrics": [_stored_table(base, "listing_metrics"), metrics],
+        "rejected": out.where("reject_reason is not null").select("id", "reject_reason")})
+    return out.select("id", "listing_id", "reference", "status", "agency_id", "reject_reason")
+
+
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     """Every broken declared rule with its number of offending rows."""
     names = T.CHECKED_TABLES

@@ -1,7 +1,7 @@
 """Declared schemas of the twelve stored and received tables.
 
 Each table carries its column types, its required (never NULL) columns,
-its unique keys and its foreign keys as plain data, so that loading,
+its unique keys, its foreign keys and its default values as plain data, so that loading,
 constraint checking and cascading deletes read the rules from one place.
 """
 
@@ -28,6 +28,8 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[tuple[str, str, str], ...] = field(default=())
+    # Values of columns that a new row leaves out.
+    defaults: tuple[tuple[str, str | int], ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -57,6 +59,7 @@ NETWORK_SITES = TableSpec(
               "vpn_enabled"),
     primary_key=("agency_id",),
     foreign_keys=(("agency_id", "agencies", "id"),),
+    defaults=(("printers_count", 1), ("vpn_enabled", 1)),
 )
 
 LISTINGS = TableSpec(
@@ -70,6 +73,7 @@ LISTINGS = TableSpec(
     primary_key=("id",),
     unique=(("reference",),),
     foreign_keys=(("agency_id", "agencies", "id"),),
+    defaults=(("status", "Disponible"),),
 )
 
 LISTING_MEDIA = TableSpec(
@@ -79,6 +83,7 @@ LISTING_MEDIA = TableSpec(
     primary_key=("id",),
     unique=(("property_id", "url"),),
     foreign_keys=(("property_id", "listings", "id"),),
+    defaults=(("is_primary", 0),),
 )
 
 LISTING_METRICS = TableSpec(
@@ -90,6 +95,8 @@ LISTING_METRICS = TableSpec(
               "estimated_days_on_market", "estimated_rent_yield", "district_score"),
     primary_key=("property_id",),
     foreign_keys=(("property_id", "listings", "id"),),
+    defaults=(("monthly_views", 0), ("buyer_interest_score", 0), ("estimated_days_on_market", 0),
+              ("estimated_rent_yield", 0), ("district_score", 0)),
 )
 
 SALES_HISTORY = TableSpec(
@@ -109,6 +116,7 @@ CONTACT_REQUESTS = TableSpec(
     required=("id", "full_name", "email", "message", "status", "created_at"),
     primary_key=("id",),
     foreign_keys=(("property_id", "listings", "id"),),
+    defaults=(("status", "Nouveau"),),
 )
 
 LISTING_VIEWS = TableSpec(
@@ -125,6 +133,7 @@ ACCOUNTS = TableSpec(
               "created_at"),
     primary_key=("id",),
     unique=(("email",),),
+    defaults=(("status", "Actif"),),
 )
 
 ACCOUNT_ROLES = TableSpec(
