@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hestia.operators.listings import ranked
+from hestia.operators.listings import AVAILABLE, ranked
 from hestia.sources.storage import checkpointed
 
 BUSIEST = 1000
@@ -113,8 +113,52 @@ def views_as_shown(views: DataFrame, revisions: DataFrame) -> DataFrame:
             .select("seq", "owner", "property_id", F.col("at").alias("viewed_at"), "shown.title", "shown.city", "shown.price"))
 
 
+def visitor_sessions(views: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Signed-in visitors' views grouped into visits: owner, started_at, ended_at, view_count, listing_count.
+
+    A visit ends when its next view would come more than `pause` later; a pause of exactly
+    that length continues it. Copies of a view count once, and views without an owner are left out.
+    """
+    signed_in = views.where("owner != ''").dropDuplicates(["seq"])
+    # A session window ends before its gap is over, so one microsecond more includes the gap itself.
+    visit = F.session_window("viewed_at", f"{pause} 1 microsecond")
+    return (signed_in.groupBy("owner", visit).agg(
+        F.min("viewed_at").alias("started_at"), F.max("viewed_at").alias("ended_at"), F.count("*").alias("view_count"),
+        F.count_distinct("property_id").alias("listing_count")).drop("session_window"))
+
+
+def price_drop_alerts(views: DataFrame, revisions: DataFrame, listings: DataFrame) -> DataFrame:
+    """Available listings that cost less now than when a signed-in visitor last looked at them.
+
+    One row per owner and listing: last_viewed_at, the price shown then and the current one.
+    Listings without a known price at that time give no row.
+    """
+    last = latest_views(views.where("owner != ''")).withColumnsRenamed({"last_at": "viewed_at", "last_seq": "seq"})
+    now = listings.where(F.col("status") == AVAILABLE).select(F.col("id").alias("property_id"), F.col("price").alias("current_price"))
+    return (views_as_shown(last, revisions).join(now, "property_id").where("current_price < price")
+            .select("owner", "property_id", F.col("viewed_at").alias("last_viewed_at"), F.col("price").alias("seen_price"), "current_price"))
+
+
 # ---- reference SQL (DuckDB) stating the expected results ----------------
 
+VISITOR_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM listing_views WHERE owner <> ''),
+g AS (SELECT *, CASE WHEN viewed_at - lag(viewed_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first
+      FROM v WINDOW w AS (PARTITION BY owner ORDER BY viewed_at, seq)),
+s AS (SELECT *, sum(first) OVER (PARTITION BY owner ORDER BY viewed_at, seq) AS visit FROM g)
+SELECT owner, min(viewed_at) AS started_at, max(viewed_at) AS ended_at, count(*) AS view_count,
+       count(DISTINCT property_id) AS listing_count
+FROM s GROUP BY owner, visit
+"""
+
+PRICE_DROP_ALERTS_SQL = """
+WITH v AS (SELECT owner, property_id, max(viewed_at) AS last_viewed_at FROM listing_views WHERE owner <> '' GROUP BY 1, 2),
+p AS (SELECT v.*, (SELECT arg_max(r.price, (r.changed_at, r.revision_id)) FROM listing_revisions r
+                   WHERE r.property_id = v.property_id AND r.changed_at <= v.last_viewed_at) AS seen_price FROM v)
+SELECT owner, property_id, last_viewed_at, seen_price, l.price AS current_price
+FROM p JOIN listings l ON l.id = p.property_id WHERE l.status = 'Disponible' AND l.price < seen_price
+"""
+
 RECENTLY_VIEWED_SQL = """
 WITH v AS (
   SELECT CASE WHEN owner IS NULL OR owner = '' THEN 'guest' ELSE owner END AS owner,

@@ -3,6 +3,8 @@ the answers to lead-list requests."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,6 +207,23 @@ def answer_lead_queries(queries: DataFrame, requests: DataFrame) -> DataFrame:
     return open_requests.select(*cols).unionByName(by_email.select(*cols))
 
 
+def response_backlog(requests: DataFrame, listings: DataFrame, agencies: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """(agency_name, age_band, lead_count): open leads per agency by the time they have waited.
+
+    Open leads are those of the agent's queue statuses. Their age runs to `as_of`, by
+    default the time of the newest stored lead; leads without a readable time are 'unknown'.
+    """
+    stamp = parse_stamp(F.col("created_at"))
+    end = requests.agg(F.coalesce(F.lit(as_of).cast("timestamp"), F.max(stamp)).alias("_end"))
+    age = F.unix_micros("_end") - F.unix_micros(stamp)
+    day = 86_400_000_000
+    band = (F.when(age < day, "under 1 day").when(age < 7 * day, "1 to 7 days").when(age < 30 * day, "7 to 30 days")
+            .when(age.isNotNull(), "30 days and more").otherwise("unknown"))
+    waiting = enrich_requests(requests.where(F.col("status").isin(*HOT_STATUSES)), listings, agencies)
+    return (waiting.crossJoin(F.broadcast(end)).groupBy("agency_name", band.alias("age_band"))
+            .agg(F.count("*").alias("lead_count")))
+
+
 # ---- reference SQL (DuckDB) stating the expected results ----------------
 
 _STAMP_RE = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -232,6 +251,16 @@ LEFT JOIN listings l ON l.id = r.property_id
 LEFT JOIN agencies a ON a.id = l.agency_id
 """
 
+RESPONSE_BACKLOG_SQL = f"""
+WITH e AS (SELECT max({_sql_stamp('created_at')}) AS latest FROM contact_requests),
+r AS (SELECT agency_name, epoch_us(latest) - epoch_us({_sql_stamp('created_at')}) AS age
+      FROM ({ENRICH_REQUESTS_SQL}), e WHERE status IN ('Nouveau', 'Relance', 'Planifie'))
+SELECT agency_name, CASE WHEN age IS NULL THEN 'unknown' WHEN age < 86400000000 THEN 'under 1 day'
+                         WHEN age < 7 * 86400000000 THEN '1 to 7 days' WHEN age < 30 * 86400000000 THEN '7 to 30 days'
+                         ELSE '30 days and more' END AS age_band, count(*) AS lead_count
+FROM r GROUP BY 1, 2
+"""
+
 REQUESTS_BY_EMAIL_SQL = """
 SELECT id, property_id, full_name, email, phone, preferred_contact, message, status, created_at
 FROM contact_requests WHERE lower(email) = 'leads.portail@partenaire.example.test'

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hestia.operators.listings import ranked
+from hestia.operators.leads import HOT_STATUSES
+from hestia.operators.listings import AVAILABLE, ranked
 
 HEAD_OFFICE = "Siege"
 OFFICE = "Agence"
@@ -58,8 +59,40 @@ def network_overview(agencies: DataFrame, sites: DataFrame, k: int = 4) -> DataF
     return network_totals(agencies, sites).crossJoin(names)
 
 
+def agency_performance(agencies: DataFrame, listings: DataFrame, requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every agency's portfolio, leads and closed sales; figures without rows are 0.
+
+    Leads count for the agency of their listing. A sale that repeats the city, type, date and
+    price of one with a lower id is left out. Each table is summed up by agency before the
+    three meet, so no row is counted twice.
+    """
+    n = F.count("*")
+    portfolio = listings.groupBy("agency_id").agg(n.alias("listing_count"), F.count_if(F.col("status") == AVAILABLE).alias("available_count"))
+    per_listing = (requests.where("property_id is not null").groupBy("property_id")
+                   .agg(n.alias("leads"), F.count_if(F.col("status").isin(*HOT_STATUSES)).alias("open")))
+    leads = (listings.select(F.col("id").alias("property_id"), "agency_id").distinct().join(per_listing, "property_id")
+             .groupBy("agency_id").agg(F.sum("leads").alias("lead_count"), F.sum("open").alias("open_lead_count")))
+    closed = (sales.groupBy("city", "property_type", "sold_at", "sale_price").agg(F.min(F.struct("id", "agency_id")).alias("first"))
+              .groupBy("first.agency_id").agg(n.alias("sale_count"), F.sum("sale_price").alias("sale_total")))
+    out = agencies.select(F.col("id").alias("agency_id"), "name")
+    for figures in (portfolio, leads, closed):
+        out = out.join(figures, "agency_id", "left")
+    return out.fillna(0)
+
+
 # ---- reference SQL (DuckDB) stating the expected results ----------------
 
+AGENCY_PERFORMANCE_SQL = """
+WITH l AS (SELECT agency_id, count(*) AS n, count(*) FILTER (WHERE status = 'Disponible') AS available FROM listings GROUP BY 1),
+r AS (SELECT p.agency_id, count(*) AS n, count(*) FILTER (WHERE r.status IN ('Nouveau', 'Relance', 'Planifie')) AS open
+      FROM contact_requests r JOIN (SELECT DISTINCT id, agency_id FROM listings) p ON p.id = r.property_id GROUP BY 1),
+d AS (SELECT * FROM sales_history QUALIFY row_number() OVER (PARTITION BY city, property_type, sold_at, sale_price ORDER BY id) = 1),
+s AS (SELECT agency_id, count(*) AS n, sum(sale_price) AS total FROM d GROUP BY 1)
+SELECT a.id AS agency_id, a.name, coalesce(l.n, 0), coalesce(l.available, 0), coalesce(r.n, 0), coalesce(r.open, 0),
+       coalesce(s.n, 0), coalesce(s.total, 0)
+FROM agencies a LEFT JOIN l ON l.agency_id = a.id LEFT JOIN r ON r.agency_id = a.id LEFT JOIN s ON s.agency_id = a.id
+"""
+
 AGENCY_NETWORK_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY CASE WHEN s.site_type = 'Siege' THEN 0 ELSE 1 END,
                                         a.city, a.name, a.id) AS INTEGER) AS rank,

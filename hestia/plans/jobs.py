@@ -171,6 +171,11 @@ def network_overview(spark: SparkSession, base: str) -> DataFrame:
     return N.network_overview(*read_tables(spark, base, "agencies", "network_sites"))
 
 
+def agency_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Every agency's portfolio, leads and closed sales."""
+    return N.agency_performance(*read_tables(spark, base, "agencies", "listings", "contact_requests", "sales_history"))
+
+
 # ---- searches ------------------------------------------------------------
 
 def normalize_searches(spark: SparkSession, base: str) -> DataFrame:
@@ -252,6 +257,11 @@ def arbitration_queue(spark: SparkSession, base: str) -> DataFrame:
     return R.arbitration_queue(lead_rows(spark, base))
 
 
+def lead_response_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Open leads per agency by the time they have waited."""
+    return R.response_backlog(*read_tables(spark, base, "contact_requests", "listings", "agencies"))
+
+
 def request_digest(spark: SparkSession, base: str, email: str | None = None, limit: int = R.PAGE_DEFAULT) -> DataFrame:
     """The lead page as one document, with its counts per status and top agencies."""
     return R.request_digest(lead_page(spark, base, email, limit))
@@ -332,6 +342,16 @@ def views_as_shown(spark: SparkSession, base: str) -> DataFrame:
     return H.views_as_shown(*read_tables(spark, base, "listing_views", "listing_revisions"))
 
 
+def visitor_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Signed-in visitors' views grouped into visits."""
+    return H.visitor_sessions(*read_tables(spark, base, "listing_views"))
+
+
+def price_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Available listings that got cheaper since a visitor last looked at them."""
+    return H.price_drop_alerts(*read_tables(spark, base, "listing_views", "listing_revisions", "listings"))
+
+
 def history_or_recommended(spark: SparkSession, base: str) -> DataFrame:
     """Viewed listings of every account, or recommended ones."""
     (accounts,) = read_tables(spark, base, "accounts")

@@ -43,6 +43,10 @@ ORACLE_SQL: dict[str, str] = {
     "load_sales_history": maintenance.LOAD_SALES_HISTORY_SQL,
     "load_agencies": maintenance.LOAD_AGENCIES_SQL,
     "append_new_requests": maintenance.APPEND_NEW_REQUESTS_SQL,
+    "visitor_sessions": history.VISITOR_SESSIONS_SQL,
+    "price_drop_alerts": history.PRICE_DROP_ALERTS_SQL,
+    "lead_response_backlog": leads.RESPONSE_BACKLOG_SQL,
+    "agency_performance": network.AGENCY_PERFORMANCE_SQL,
     "import_partner_listings": maintenance.IMPORT_PARTNER_LISTINGS_SQL,
     "cascade_delete_agencies": maintenance.CASCADE_DELETE_AGENCIES_SQL,
     "cascade_delete_listings": maintenance.CASCADE_DELETE_LISTINGS_SQL,

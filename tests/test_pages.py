@@ -6,13 +6,17 @@ The expected values are worked out by hand from the rows below.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from hestia.functions.text import GROUP_SEPARATOR
+from hestia.operators.history import visitor_sessions
+from hestia.operators.leads import response_backlog
 from hestia.plans import jobs
 from hestia.sources.schemas import TABLES
 from hestia.sources.storage import committed
+from hestia.sources.tables import read_tables
 from tests.conftest import rows_of
 
 AT = dt.datetime(2026, 1, 1, 12)
@@ -148,3 +152,22 @@ def test_imported_partner_listings_are_stored_with_defaults(spark, base, tmp_pat
         assert (listings[5]["status"], listings[5]["agency_id"], listings[5]["created_at"], listings[5]["rooms"]) == ("Disponible", 2, AT, None)
         assert metrics[5] == (0, 12.5, 0, 0.0, 0.0) and metrics[6] == (0, 0.0, 0, 0.0, 0.0)
         assert committed(spark, str(tmp_path), "rejected").count() == 3
+
+
+def test_visits_end_after_more_than_the_pause(spark):
+    minutes = {1: 0, 2: 30, 3: 60, 4: 91}
+    views = [(seq, "a@x.test", seq % 2, AT + dt.timedelta(minutes=m)) for seq, m in minutes.items()]
+    other = [(5, "", 1, AT), (6, None, 1, AT), (7, "b@x.test", 1, AT)]
+    frame = spark.createDataFrame([*views, views[0], *other], TABLES["listing_views"].schema)
+    assert rows_of(visitor_sessions(frame)) == [
+        ("a@x.test", AT, AT + dt.timedelta(minutes=60), 3, 2), ("a@x.test", AT + dt.timedelta(minutes=91), AT + dt.timedelta(minutes=91), 1, 1),
+        ("b@x.test", AT, AT, 1, 1)]
+
+
+def test_age_bands_include_their_lower_limit(spark, base):
+    ages = {"2026-01-31 00:00:00": "under 1 day", "2026-01-30 00:00:00": "1 to 7 days", "2026-01-24 00:00:00": "7 to 30 days",
+            "2026-01-01 00:00:00": "30 days and more", "2026-02-05 00:00:00": "under 1 day", "soon": "unknown"}
+    leads = [(i, None, "n", "e@x.test", None, None, "m", "Relance", created) for i, created in enumerate(ages)]
+    tables = read_tables(spark, base, "listings", "agencies")
+    got = response_backlog(spark.createDataFrame(leads, TABLES["contact_requests"].schema), *tables, as_of=dt.datetime(2026, 1, 31, tzinfo=dt.timezone.utc))
+    assert {r["age_band"]: r["lead_count"] for r in got.collect()} == Counter(ages.values())

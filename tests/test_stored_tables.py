@@ -23,6 +23,7 @@ WRITES = {
     "load_listing_media": ["listing_media", "rejected"], "load_sales_history": ["sales_history", "rejected"],
     "cascade_delete_agencies": ["agencies", "network_sites"], "cascade_delete_listings": ["listings", "listing_media", "listing_metrics"],
     "answer_lead_queries": ["rejected"], "load_domain_tables": ["agencies", "api_payloads"],
+    "import_partner_listings": ["listings", "listing_metrics", "rejected"],
     "replay_api_feed": ["listings", "contact_requests", "accounts", "account_roles", "rejected"],
 }
 
