@@ -6,6 +6,9 @@ wide bins, the next ones in ever narrower bins inside the one that holds the
 kth value. A last pass keeps the scores above that value and, of those equal
 to it, the smallest ids. A block reports only its own k best scores in a pass;
 lower ones can't move the kth value.
+
+Blocks meet in a plain product of stored blocks: neither side is copied for the
+other or sent through the driver, whatever their number.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from hestia.sources.storage import checkpointed
 
 GROUP_ROWS = 8192
 QUERY_ROWS = 1024
+# Blocks of queries that one task holds, while it reads the blocks of vectors one by one.
+HELD_BLOCKS = 8
 BIN_BITS = (24, 12, 0)
 BLOCK = "ids binary, size int, cells binary"
 LOWEST = np.iinfo(np.int64).min + 1
@@ -100,12 +105,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id",
                            F.lit(k).cast("long").alias("missing"))
 
     def pairs(state: DataFrame) -> DataFrame:
-        asked = (queries.join(state, queries[id] == state.query_id)
+        asked = (queries.join(state.hint("merge"), queries[id] == state.query_id)
                  .withColumn("part", F.pmod(F.xxhash64(id), F.lit(parts))).repartition(parts, "part"))
-        asked = _packed(asked, id, vector, scale, "bin missing").select(
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("part"),
-            F.col("ids").alias("q_ids"), F.col("cells").alias("q_cells"), "bin", "missing")
-        return blocks.join(asked, "part")
+        asked = checkpointed(_packed(asked, id, vector, scale, "bin missing").select(
+            F.col("ids").alias("q_ids"), F.col("cells").alias("q_cells"), "bin", "missing"))
+        return blocks.crossJoin(asked.coalesce(parts // HELD_BLOCKS + 1).hint("shuffle_replicate_nl"))
 
     def within(queries, ids, scores, held, bits):
         """Whether a score is another row's and in the query's bin of that width."""
@@ -126,7 +130,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id",
         reached = F.sum("count").over(down)
         state = checkpointed(
             counted.withColumn("reached", reached).withColumn("last", F.lead("bin").over(down).isNull())
-            .join(state.select("query_id", "missing"), "query_id")
+            .join(state.select("query_id", "missing").hint("merge"), "query_id")
             .where((F.col("reached") - F.col("count") < F.col("missing")) & ((F.col("reached") >= F.col("missing")) | F.col("last")))
             .select("query_id", "bin", (F.col("missing") - F.col("reached") + F.col("count")).alias("missing")))
 

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hestia.llm import mixing, queries, substring_dedup
+from hestia.llm import mixing, queries, substring_dedup, top_k
 from hestia.llm.mixing import mix, repeated
 from hestia.llm.page_text import extract_text, main_text
 from hestia.llm.personal_data import BASE, find_personal_data, mask_personal_data
@@ -181,6 +181,19 @@ def test_text_statistics_equal_brute_force(texts):
         assert (row["n_words"], row["n_repeat_words"], row["n_dup_lines"]) == (len(words), len(twice), len(lines) - len(set(lines)))
 
 
+def test_top_k_over_many_blocks_broadcasts_none(spark, monkeypatch, capsys):
+    for name, rows in (("GROUP_ROWS", 16), ("QUERY_ROWS", 4), ("HELD_BLOCKS", 2)):
+        monkeypatch.setattr(top_k, name, rows)
+    cells = np.random.default_rng(3).integers(-4, 5, (150, 3))
+    vectors = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(cells)], "vec_id long, embedding array<float>")
+    found = nearest(vectors, vectors.where("vec_id % 5 = 0"), 4, scale=1)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    want = {(q, n + 1, i, -s) for q in range(0, 150, 5)
+            for n, (s, i) in enumerate(sorted((-int(cells[q] @ cells[i]), i) for i in range(150) if i != q)[:4])}
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_top_k_with_ties_and_unusable_vectors(spark):
     rows = [(i, [1.0, float(i % 3)]) for i in range(40)] + [(40, None), (41, [None, 1.0]), (42, [float("nan"), 1.0]), (43, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
