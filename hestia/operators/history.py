@@ -118,13 +118,25 @@ def visitor_sessions(views: DataFrame, pause: str = "30 minutes") -> DataFrame:
 
     A visit ends when its next view would come more than `pause` later; a pause of exactly
     that length continues it. Copies of a view count once, and views without an owner are left out.
+
+    Views are sorted by owner and day, so a visitor with a large share of them is spread over
+    many tasks. Only the first visit of a day can continue an earlier one: such visits are
+    chained by their first and last views, and then counted as one.
     """
-    signed_in = views.where("owner != ''").dropDuplicates(["seq"])
-    # A session window ends before its gap is over, so one microsecond more includes the gap itself.
-    visit = F.session_window("viewed_at", f"{pause} 1 microsecond")
-    return (signed_in.groupBy("owner", visit).agg(
-        F.min("viewed_at").alias("started_at"), F.max("viewed_at").alias("ended_at"), F.count("*").alias("view_count"),
-        F.count_distinct("property_id").alias("listing_count")).drop("session_window"))
+    by_time = Window.partitionBy("owner", "day").orderBy("viewed_at")
+    begins = lambda at, previous: previous.isNull() | (at > previous + F.expr(f"interval {pause}"))
+    signed_in = (views.where("owner != ''").dropDuplicates(["seq"]).where("viewed_at is not null")
+                 .select("owner", F.unix_date(F.col("viewed_at").cast("date")).alias("day"), "viewed_at", "property_id")
+                 .withColumn("previous", F.lag("viewed_at").over(by_time))
+                 .withColumn("begin", F.max(F.when(begins(F.col("viewed_at"), F.col("previous")), F.col("viewed_at"))).over(by_time)))
+    of_owner = Window.partitionBy("owner").orderBy("begin")
+    continued = (signed_in.groupBy("owner", "day", "begin").agg(F.max("viewed_at").alias("end"))
+                 .withColumn("new", begins(F.col("begin"), F.lag("end").over(of_owner)))
+                 .withColumn("started_at", F.max(F.when(F.col("new"), F.col("begin"))).over(of_owner))
+                 .where(~F.col("new")).select("owner", "day", F.col("begin").alias("first"), "started_at"))
+    started = F.when(F.col("begin") == F.col("first"), F.col("started_at")).otherwise(F.col("begin"))
+    return (signed_in.join(continued, ["owner", "day"], "left").groupBy("owner", started.alias("started_at")).agg(
+        F.max("viewed_at").alias("ended_at"), F.count("*").alias("view_count"), F.count_distinct("property_id").alias("listing_count")))
 
 
 def price_drop_alerts(views: DataFrame, revisions: DataFrame, listings: DataFrame) -> DataFrame:

@@ -71,3 +71,23 @@ def test_ranges_of_seen_requests_stay_few(spark):
     assert seen.count() == 4
     requests = spark.createDataFrame([(76,), (77,), (77,), (3 << 20,)], "seq long")
     assert sorted(r["seq"] for r in unseen(requests, seen).collect()) == [77, 3 << 20]
+
+
+def test_visits_of_a_busy_visitor_cross_days(spark, capsys):
+    random = np.random.default_rng(4)
+    # Made-up views: one visitor without a pause for four days, one with pauses around the limit, and copies.
+    views = [(i, "busy", i % 7, 1200 * i) for i in range(300)]
+    at = np.cumsum(random.choice([60, 1799, 1800, 1801, 50_000, 200_000], 300))
+    views += [(1000 + i, "other", int(random.integers(0, 9)), int(t)) for i, t in enumerate(at)]
+    want, last = [], {}
+    for _, owner, listing, t in views:
+        if owner not in last or t - last[owner] > 1800:
+            want.append([owner, t, t, 0, set()])
+        last[owner] = t
+        want[-1][2:] = [t, want[-1][3] + 1, want[-1][4] | {listing}]
+    frame = spark.createDataFrame(views + views[::9], "seq long, owner string, property_id long, t long").withColumn("viewed_at", F.timestamp_seconds("t"))
+    found = history.visitor_sessions(frame)
+    found.explain()
+    assert "UpdatingSessions" not in capsys.readouterr().out, "all views of a visitor go through one task"
+    got = found.select("owner", F.unix_seconds("started_at"), F.unix_seconds("ended_at"), "view_count", "listing_count").collect()
+    assert sorted(map(tuple, got)) == sorted((*w[:4], len(w[4])) for w in want)
