@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 
 import numpy as np
@@ -91,3 +92,19 @@ def test_visits_of_a_busy_visitor_cross_days(spark, capsys):
     assert "UpdatingSessions" not in capsys.readouterr().out, "all views of a visitor go through one task"
     got = found.select("owner", F.unix_seconds("started_at"), F.unix_seconds("ended_at"), "view_count", "listing_count").collect()
     assert sorted(map(tuple, got)) == sorted((*w[:4], len(w[4])) for w in want)
+
+
+def test_estimates_keep_pairs_of_listings_and_sales_apart(spark, capsys):
+    random = np.random.default_rng(6)
+    sizes = [*range(40, 140, 3), 300]
+    listings = spark.createDataFrame([(s, "a", "b", 1000, s) for s in sizes], "id long, city string, type string, price long, surface_m2 long")
+    # Made-up sales: spread, nearly equal and equal prices per square metre, some of zero or less.
+    rows = [(i, "a", "b", int(p), int(s), i) for i, (s, p) in enumerate(zip(random.integers(30, 170, 400), random.integers(-20_000, 300_000, 400)))]
+    rows += [(1000 + i, "a", "b", 250_000 + i, 100, i) for i in range(300)] + [(2000 + i, "a", "b", 900, 300, i) for i in range(5)] + [(3000, "a", "b", 0, 50, 1)]
+    sales = spark.createDataFrame(rows, "id long, city string, property_type string, sale_price long, surface_m2 long, sold_at long")
+    found = estimate_listing_values(listings, sales)
+    found.explain()
+    assert not {"median(", "percentile("} & set(re.findall(r"median\(|percentile\(", capsys.readouterr().out)), "every pair is shuffled for its median"
+    for row in found.collect():
+        prices = [p / s for _, _, _, p, s, _ in rows if 80 * row["id"] <= 100 * s <= 120 * row["id"]]
+        assert row["comparable_count"] == len(prices) and row["estimated_price"] == pytest.approx(statistics.median(prices) * row["id"], rel=1e-12)
