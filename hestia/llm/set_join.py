@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hestia.llm.components import components
@@ -129,6 +129,20 @@ def _links(keys: np.ndarray, sizes: np.ndarray, far: np.ndarray, diffs: list[np.
     return [(int(keys[i]), int(keys[label[i]])) for i in np.flatnonzero(label != np.arange(len(keys)))]
 
 
+def _shared_marks(sets: DataFrame) -> DataFrame:
+    """The signatures that each set (`of`) has in common with other sets, rarest first.
+
+    Most signatures belong to one set alone; they are dropped where they are counted.
+    Rows of equal sets each add to a signature's count. That is no harm, as the count
+    only has to rank a signature alike for all sets.
+    """
+    alike = Window.partitionBy("mark")
+    several = F.min("key").over(alike) < F.max("key").over(alike)
+    return (sets.select("key", F.explode("marks").alias("mark")).where("mark is not null and key is not null")
+            .select("key", "mark", F.count("*").over(alike).alias("sets"), several.alias("several")).where("several")
+            .groupBy(F.col("key").alias("of")).agg(F.sort_array(F.collect_set(F.struct("sets", "mark"))).alias("shared")))
+
+
 def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, similarity: int = 90) -> DataFrame:
     """The id, n_shingles and component_id of every text.
 
@@ -162,11 +176,7 @@ def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", shin
     # Ids may be missing or repeated, so a set's text is known by its id and hash together.
     distinct = sets.where("size > 0").groupBy("key").agg(
         F.min("document").alias("first"), F.min_by("text_key", "document").alias("first_text"), F.first("size").alias("size"), F.first("need").alias("need"))
-    # Dealt out by signature once, for the count and for the join with it.
-    marks = sets.select("key", F.explode("marks").alias("mark")).where("mark is not null and key is not null").repartition("mark").distinct()
-    common = marks.groupBy(F.col("mark").alias("found")).agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = (marks.join(common, F.col("mark") == F.col("found")).groupBy(F.col("key").alias("of"))
-              .agg(F.sort_array(F.collect_list(F.struct("sets", "mark"))).alias("shared")))
+    shared = _shared_marks(sets)
     rare = F.slice("shared", F.lit(1), (F.size("shared") - F.col("need") + 1).cast("int"))
     kept = (distinct.join(shared, F.col("key") == F.col("of")).where(F.size("shared") >= F.col("need"))
             .select("key", F.explode(rare["mark"]).alias("mark")).repartition("mark"))

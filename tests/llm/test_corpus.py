@@ -16,7 +16,7 @@ from hestia.llm.page_text import extract_text, main_text
 from hestia.llm.personal_data import BASE, find_personal_data, mask_personal_data
 from hestia.llm.piece_encoding import decode_ids, encode_texts, read_model
 from hestia.llm.quality_rules import text_statistics
-from hestia.llm.set_join import similar_texts
+from hestia.llm.set_join import _shared_marks, similar_texts
 from hestia.llm.substring_dedup import remove_repeats
 from hestia.llm.top_k import nearest
 
@@ -108,6 +108,14 @@ def test_near_copies_without_or_with_repeated_ids_are_compared_by_their_own_text
     assert sorted(r["component_id"] for r in got) == sorted([*range(10)] * 2)
 
 
+def test_signatures_of_one_set_alone_are_dropped_without_a_join(spark):
+    rows = [(1, [7, 8, 9]), (1, [7, 8, 9]), (2, [8, 9, 5]), (3, [9, 6]), (4, []), (5, None), (None, [6])]
+    shared = _shared_marks(spark.createDataFrame(rows, "key long, marks array<long>"))
+    assert {r["of"]: [m["mark"] for m in r["shared"]] for r in shared.collect()} == {1: [8, 9], 2: [8, 9], 3: [9]}
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("hashpartitioning(mark") == plan.count("Window [")
+
+
 def test_pieces_equal_the_library_and_decode_back(texts):
     import sentencepiece
 
