@@ -41,11 +41,15 @@ def _sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     whole = owner[: len(runs)] == owner[size - 1 : size - 1 + len(runs)]
     runs, owner = runs[whole], owner[: len(runs)][whole]
     count = np.diff(words.first)
-    for short in np.flatnonzero((count > 0) & (count < size)):
-        one = runs_of(hashes[words.first[short] : words.first[short + 1]], int(count[short]))
-        runs, owner = np.append(runs, one + np.uint64(count[short])), np.append(owner, short)
-    order = np.lexsort((runs, owner))
-    runs, owner = runs[order], owner[order]
+    short = np.flatnonzero((count > 0) & (count < size))
+    if len(short):
+        one = [runs_of(hashes[words.first[i] : words.first[i + 1]], int(count[i]))[0] + np.uint64(count[i]) for i in short]
+        at = np.searchsorted(owner, short)
+        runs, owner = np.insert(runs, at, one), np.insert(owner, at, short)
+    # The runs lie text by text, so each text's are sorted apart: far cheaper than one sort by text and run.
+    ends = np.cumsum(np.bincount(owner, minlength=len(column)))
+    for start, end in zip(np.append(0, ends[:-1]), ends):
+        runs[start:end].sort()
     new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))[: len(runs)]
     return runs[new], np.append(0, np.cumsum(np.bincount(owner[new], minlength=len(column))))
 

@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hestia.llm import mixing, queries, substring_dedup, top_k
@@ -16,7 +17,7 @@ from hestia.llm.page_text import extract_text, main_text
 from hestia.llm.personal_data import BASE, find_personal_data, mask_personal_data
 from hestia.llm.piece_encoding import decode_ids, encode_texts, read_model
 from hestia.llm.quality_rules import text_statistics
-from hestia.llm.set_join import _shared_marks, similar_texts
+from hestia.llm.set_join import _sets, _shared_marks, similar_texts
 from hestia.llm.substring_dedup import remove_repeats
 from hestia.llm.top_k import nearest
 
@@ -108,6 +109,17 @@ def test_near_copies_without_or_with_repeated_ids_are_compared_by_their_own_text
     assert sorted(r["component_id"] for r in got) == sorted([*range(10)] * 2)
 
 
+def test_shingles_are_distinct_and_sorted_in_each_text_whatever_lies_beside_it():
+    column = pa.array(["a b", "", "x", None, "a b c d a b c", "q q q q q", " ", "A B"])
+    runs, offsets = _sets(column, 3)
+    assert np.diff(offsets).tolist() == [1, 0, 1, 0, 4, 1, 0, 1]
+    for i in range(len(column)):
+        mine = runs[offsets[i] : offsets[i + 1]]
+        assert (np.diff(mine.astype(object)) > 0).all() and mine.tolist() == _sets(column[i : i + 1], 3)[0].tolist()
+    assert runs[0] == runs[-1]
+    assert [x.tolist() for x in _sets(column[:0], 3)] == [[], [0]]
+
+
 def test_signatures_of_one_set_alone_are_dropped_without_a_join(spark):
     rows = [(1, [7, 8, 9]), (1, [7, 8, 9]), (2, [8, 9, 5]), (3, [9, 6]), (4, []), (5, None), (None, [6])]
     shared = _shared_marks(spark.createDataFrame(rows, "key long, marks array<long>"))
