visitor_sessions: shuffle the views once instead of four times

Symptom: grouping views into visits wrote over ten times its input to the shuffle.
Evidence: on 3.26 million views the plan shuffled all views by seq to drop copies and again by owner and day, and did both twice, as the visits chained over midnight needed fewer columns; every visit was then sent to its owner's task.
Fix: drop copies where they lie next to each other in the order by time, let both uses share one shuffle, and chain only the visits that are close enough to midnight.
Effect: at 1 GB of input CPU 847 -> 569 s, shuffle 5.25 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.47 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 3985 -> 2319 s, shuffle 34.09 -> 15.25 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.78 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 758 -> 480 s, shuffle 4.78 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.45 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -120,17 +120,21 @@ def visitor_sessions(views: DataFrame, pause: str = "30 minutes") -> DataFrame:
     that length continues it. Copies of a view count once, and views without an owner are left out.
 
     Views are sorted by owner and day, so a visitor with a large share of them is spread over
-    many tasks. Only the first visit of a day can continue an earlier one: such visits are
+    many tasks. Copies of a view lie next to each other in that order, so they are dropped on the way.
+    Only the first visit of a day can continue an earlier one: visits close enough to midnight are
     chained by their first and last views, and then counted as one.
     """
-    by_time = Window.partitionBy("owner", "day").orderBy("viewed_at")
-    begins = lambda at, previous: previous.isNull() | (at > previous + F.expr(f"interval {pause}"))
-    signed_in = (views.where("owner != ''").dropDuplicates(["seq"]).where("viewed_at is not null")
-                 .select("owner", F.unix_date(F.col("viewed_at").cast("date")).alias("day"), "viewed_at", "property_id")
-                 .withColumn("previous", F.lag("viewed_at").over(by_time))
-                 .withColumn("begin", F.max(F.when(begins(F.col("viewed_at"), F.col("previous")), F.col("viewed_at"))).over(by_time)))
+    gap = F.expr(f"interval {pause}")
+    begins = lambda at, previous: previous.isNull() | (at > previous + gap)
+    # The order names every column, so both uses below need the same columns and share one shuffle.
+    by_time = Window.partitionBy("owner", "day").orderBy("viewed_at", "seq", "property_id")
+    signed_in = (views.where("owner != ''").select("owner", F.to_date("viewed_at").alias("day"), "viewed_at", "seq", "property_id").where("day is not null")
+                 .withColumns({"previous": F.lag("viewed_at").over(by_time), "copied": F.lag("seq").over(by_time)})
+                 .withColumn("begin", F.max(F.when(begins(F.col("viewed_at"), F.col("previous")), F.col("viewed_at"))).over(by_time))
+                 .where(F.col("previous").isNull() | ~F.col("seq").eqNullSafe(F.col("copied"))))
+    near_midnight = (F.col("begin") <= F.col("day").cast("timestamp") + gap) | (F.col("end") + gap >= F.date_add("day", 1).cast("timestamp"))
     of_owner = Window.partitionBy("owner").orderBy("begin")
-    continued = (signed_in.groupBy("owner", "day", "begin").agg(F.max("viewed_at").alias("end"))
+    continued = (signed_in.groupBy("owner", "day", "begin").agg(F.max("viewed_at").alias("end")).where(near_midnight)
                  .withColumn("new", begins(F.col("begin"), F.lag("end").over(of_owner)))
                  .withColumn("started_at", F.max(F.when(F.col("new"), F.col("begin"))).over(of_owner))
                  .where(~F.col("new")).select("owner", "day", F.col("begin").alias("first"), "started_at"))

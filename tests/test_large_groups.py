@@ -94,6 +94,27 @@ def test_visits_of_a_busy_visitor_cross_days(spark, capsys):
     assert sorted(map(tuple, got)) == sorted((*w[:4], len(w[4])) for w in want)
 
 
+def _final_plan(frame):
+    """The plan as it ran, with the shuffles that it used twice."""
+    executed = frame._jdf.queryExecution()
+    executed.executedPlan().executeCollect()
+    return executed.executedPlan().toString()
+
+
+def test_visits_are_found_in_one_shuffle_of_the_views(spark):
+    # Made-up views: a visit over midnight, copies, and rows without a time, a listing or an owner.
+    rows = [(1, "a", 7, "2026-01-01 23:50:00"), (2, "a", 8, "2026-01-02 00:20:00"), (2, "a", 8, "2026-01-02 00:20:00"), (3, "a", None, "2026-01-02 00:30:00"),
+            (4, "a", 7, "2026-01-02 23:59:59"), (5, "a", 7, "2026-01-03 00:30:00"), (6, "a", 7, None), (7, None, 7, "2026-01-01 00:00:00"), (8, "", 7, "2026-01-01 00:00:00")]
+    frame = spark.createDataFrame(rows, "seq long, owner string, property_id long, t string").withColumn("viewed_at", F.col("t").cast("timestamp"))
+    found = history.visitor_sessions(frame)
+    text = lambda c: F.date_format(c, "dd HH:mm:ss")
+    got = found.select("owner", text("started_at"), text("ended_at"), "view_count", "listing_count").collect()
+    assert sorted(map(tuple, got)) == [("a", "01 23:50:00", "02 00:30:00", 3, 2), ("a", "02 23:59:59", "02 23:59:59", 1, 1), ("a", "03 00:30:00", "03 00:30:00", 1, 1)]
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not [d for d in dealt if d.startswith("seq")], "views are shuffled once more to drop copies"
+    assert "ReusedExchange" in _final_plan(found), "views are shuffled twice"
+
+
 def test_estimates_keep_pairs_of_listings_and_sales_apart(spark, capsys):
     random = np.random.default_rng(6)
     sizes = [*range(40, 140, 3), 300]
